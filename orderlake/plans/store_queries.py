@@ -79,3 +79,36 @@ def tenant_order_list(spark: SparkSession, root: str, viewer: str | None = None)
         tenancy.visible_rows(t["customers"], viewer),
         tenancy.visible_items(t["order_items"], t["orders"], viewer),
     )
+
+
+def check_keys(spark: SparkSession, root: str) -> DataFrame:
+    from orderlake.operators.maintenance import check_keys as audit
+    t = stored(spark, root)
+    return audit(t["customers"], t["orders"], t["order_items"])
+
+
+def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
+    from orderlake.operators import approx
+    return approx.approx_distinct_customers(stored(spark, root)["orders"])
+
+
+def approx_product_order_counts(spark: SparkSession, root: str) -> DataFrame:
+    from orderlake.operators import approx
+    t = stored(spark, root)
+    return approx.approx_product_order_counts(t["orders"], t["order_items"])
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    from orderlake.operators import approx
+    t = stored(spark, root)
+    return approx.approx_top_products(t["orders"], t["order_items"], k=10)
+
+
+def customer_identity_links(spark: SparkSession, root: str) -> DataFrame:
+    from orderlake.operators.identity import customer_identity_links as links
+    return links(stored(spark, root)["customers"])
+
+
+def weekly_order_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from orderlake.operators.forecast import weekly_order_forecast as forecast
+    return forecast(stored(spark, root)["orders"], AS_OF)
