@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.normalize import documents
 from orderlake.sources.tables import lit_ts, read_table, store_tables
-from orderlake.session import configure
+from orderlake.session import configure, shared_dir
 
 # Fixed clock and reference date, so every run of a query gives the same rows.
 NOW = "2027-02-01T00:00:00Z"
@@ -29,9 +29,12 @@ def stored(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def parsed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Every payload parsed once per capture_id."""
+    """Every payload parsed once per capture_id, checkpointed to the shared
+    folder: the parsed documents feed several joins, and the checkpoint keeps
+    the parse (and its Python check) from running once per branch."""
     (payloads,) = inputs(spark, root, "payloads")
-    return documents(payloads)
+    shared_dir(spark)
+    return documents(payloads).checkpoint(eager=True)
 
 
 def busiest_tenant(orders: DataFrame) -> str | None:
