@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from orderlake.functions import jsonval as J
 from orderlake.functions.text import parse_timestamp, strict_json, strip_white
-from orderlake.sources.tables import once_per_capture
+from orderlake.sources.tables import once_per_capture, spread
 
 WIDE = T.DecimalType(24, 6)
 UNKNOWN_PRODUCT = "商品名不明"
@@ -83,7 +83,7 @@ def documents(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
     de-duplication, so only the thin parsed columns are shuffled.
     """
     root = F.try_parse_json(F.col("payload"))
-    df = payloads.select(
+    df = spread(payloads).select(
         *TAGS, "order_key",
         (root.isNotNull() & strict_json(F.col("payload"))).alias("parses"),
         root.alias("_root"),

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from orderlake.functions import html as H
 from orderlake.functions import jsonval as J
 from orderlake.functions.text import strict_json
-from orderlake.sources.tables import once_per_capture
+from orderlake.sources.tables import once_per_capture, spread
 
 # Default prefix of the order API (a parameter everywhere it is used).
 API_PREFIX = "https://admin.base-shop.example/api/orders/"
@@ -148,7 +148,7 @@ def page_pass(captures: DataFrame, generic: bool = False, base: bool = False, li
         fields += [T.StructField("links", T.ArrayType(T.StringType()))]
     if profiles is not None:
         fields += [T.StructField("rows", T.ArrayType(ROW))]
-    thin = captures.select(
+    thin = spread(captures).select(
         "capture_id", "platform", "html",
         F.coalesce(url_flags(F.col("url"))["is_order_list"], F.lit(False)).alias("_list"))
     out = thin.mapInArrow(_pass_function(generic, base, links, profiles, max_orders), T.StructType(fields))

@@ -60,3 +60,12 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 def lit_ts(value: str):
     """A UTC timestamp literal such as ``2027-02-01T00:00:00Z``."""
     return F.to_timestamp(F.lit(value.replace("Z", "+00:00")))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a small input enough partitions to use every core before heavy
+    per-row work. Inputs that already have at least as many partitions as
+    the cluster's parallelism (any large table) are left as read, so no
+    shuffle is added at scale."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
