@@ -3,9 +3,9 @@ linked by a shared email or phone.
 
 Ids sharing a value are linked to that value's smallest id (a star, never all
 pairs), and components are found by min-label propagation with pointer
-jumping. Each round is two joins and an aggregation; labels are
-checkpointed to the shared folder each round so lineage stays short and a
-lost executor recomputes one round only.
+jumping. Each round is two joins and an aggregation; labels are written to
+the shared folder each round so lineage stays short and a lost executor
+recomputes one round only.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.text import strip_white
-from orderlake.session import shared_dir
+from orderlake.session import run_dir
+from orderlake.sources.tables import materialize
 
 MIN_PHONE_DIGITS = 6
 MAX_ROUNDS = 64
@@ -36,15 +37,17 @@ def link_edges(customers: DataFrame) -> DataFrame:
 
 def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(v, label)``: the smallest node id of each node's component."""
-    shared_dir(nodes.sparkSession)
+    spark = nodes.sparkSession
+    folder = run_dir(spark, "components")
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     labels = nodes.select(F.col("id").alias("v"), F.col("id").alias("l")).distinct()
-    for _ in range(MAX_ROUNDS):
+    for round_no in range(MAX_ROUNDS):
         nbr = both.join(labels, both["b"] == labels["v"]).select(F.col("a").alias("v"), "l")
         cand = labels.unionByName(nbr).groupBy("v").agg(F.min("l").alias("l"))
         up = cand.select(F.col("v").alias("_u"), F.col("l").alias("_ul"))
         jumped = cand.join(up, cand["l"] == up["_u"], "left").select(
-            "v", F.least(F.col("l"), F.coalesce(F.col("_ul"), F.col("l"))).alias("l")).checkpoint()
+            "v", F.least(F.col("l"), F.coalesce(F.col("_ul"), F.col("l"))).alias("l"))
+        jumped = materialize(spark, jumped, f"{folder}/round={round_no}")
         changed = jumped.join(labels.withColumnRenamed("l", "_old"), "v").filter(F.col("l") != F.col("_old")).limit(1).count()
         labels = jumped
         if changed == 0:

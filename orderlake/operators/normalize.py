@@ -43,32 +43,97 @@ PAYMENT_LABELS = {
 TAGS = ["capture_id", "platform", "user_id", "job_id", "captured_at"]
 
 
-def _wrong_kind(v: Column) -> Column:
-    """Present (JSON null included) but not an object."""
-    return v.isNotNull() & ~J.is_object(v)
-
-
-def _item(x: Column, from_orders: Column) -> Column:
-    """One element of the item array as a struct with a ``bad`` flag."""
-    qty_v = J.first_truthy(J.get(x, "amount"), J.get(x, "quantity"))
-    price_v = J.first_truthy(J.get(x, "price"), J.get(x, "unit_price"))
-    sub_v = J.first_truthy(J.get(x, "subtotal"), J.get(x, "price_total"))
-    qty = J.amount_value(qty_v, F.lit(1).cast(WIDE))
-    price = J.amount_value(price_v, F.lit(0).cast(WIDE))
-    sub = J.amount_value(sub_v, (price * qty).cast(WIDE))
-    sku = F.when(
-        from_orders,
-        J.first_truthy(J.get(x, "variation_id"), J.get(x, "item_identifier"), J.get(x, "barcode")),
-    ).otherwise(J.first_truthy(J.get(x, "variation_id"), J.get(x, "item_identifier")))
-    bad = (~J.is_object(x)) | J.bad_amount(qty_v) | J.bad_amount(price_v) | J.bad_amount(sub_v)
+_FALSY_JSON = ("null", "false", '""', "[]", "{}")
+_ZERO = r"^-?0*(\.0*)?([eE][-+]?[0-9]+)?$"
+_NUMBER_TEXT = r"(?U)^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+# Leaves read from the header, as (name, parent, key). Parents are read first.
+_OBJECTS = [("c", "_h", "crm_customer"), ("b", "_h", "buyer"), ("ti", "_h", "time_info"), ("pi", "_h", "price_info")]
+_LEAVES = [
+    ("addr", "b", "address"),
+    ("c_customer_id", "c", "customer_id"), ("c_id", "c", "id"), ("c_name", "c", "name"),
+    ("c_mail_address", "c", "mail_address"), ("c_email", "c", "email"), ("c_tel", "c", "tel"), ("c_phone", "c", "phone"),
+    ("b_id", "b", "id"), ("b_buyer_id", "b", "buyer_id"), ("b_last_name", "b", "last_name"),
+    ("b_first_name", "b", "first_name"), ("b_mail_address", "b", "mail_address"), ("b_email", "b", "email"),
+    ("b_tel", "b", "tel"), ("b_phone", "b", "phone"),
+    ("ti_ordered", "ti", "ordered"), ("pi_total", "pi", "total"), ("pi_shipping_fee", "pi", "shipping_fee"),
+    ("pi_tax", "pi", "tax"),
+    ("h_unique_key", "_h", "unique_key"), ("h_order_id", "_h", "order_id"), ("h_id", "_h", "id"),
+    ("h_order_date", "_h", "order_date"), ("h_payment", "_h", "payment"), ("h_total_amount", "_h", "total_amount"),
+    ("h_shipping_fee", "_h", "shipping_fee"), ("h_tax_amount", "_h", "tax_amount"),
+]
+_ADDRESS = [("a_zip_code", "zip_code"), ("a_postal_code", "postal_code"), ("a_prefecture", "prefecture"),
+            ("a_address_1", "address_1"), ("a_address_2", "address_2")]
+_ITEM_KEYS = ["amount", "quantity", "price", "unit_price", "subtotal", "price_total", "item_id", "id", "name",
+              "unit", "variation_id", "item_identifier", "barcode"]
+
+
+class _Leaves:
+    """Accessors of precomputed leaf columns: JSON text (``j``) and string
+    value (``s``) of each leaf, so every chain reads each leaf once."""
+
+    def __init__(self, get):
+        self.get = get
+
+    def j(self, n: str) -> Column:
+        return self.get(f"{n}__j")
+
+    def s(self, n: str) -> Column:
+        return self.get(f"{n}__s")
+
+    def truthy(self, n: str) -> Column:
+        j = self.j(n)
+        return j.isNotNull() & ~j.isin(*_FALSY_JSON) & ~j.rlike(_ZERO)
+
+    def pick(self, names, field) -> Column:
+        """``field`` (``j`` or ``s``) of the first truthy leaf among ``names``."""
+        acc = self.j if field == "j" else self.s
+        return F.coalesce(*[F.when(self.truthy(n), acc(n)) for n in names])
+
+    def text(self, names, default: str | None = None) -> Column:
+        t = self.pick(names, "s")
+        return t if default is None else F.coalesce(t, F.lit(default))
+
+    def amount(self, names, default: Column) -> tuple[Column, Column]:
+        """(value, bad) of the first truthy leaf read as an exact decimal."""
+        j, s = self.pick(names, "j"), self.pick(names, "s")
+        is_str = j.startswith('"')
+        numeric = F.coalesce(s.rlike(_NUMBER_TEXT), F.lit(False))
+        value = (F.when(j.isNull(), default)
+                 .when(is_str, F.when(numeric, F.trim(s).try_cast(WIDE)))
+                 .when(j == "true", F.lit(1).cast(WIDE))
+                 .otherwise(s.try_cast(WIDE)))
+        bad = j.isNotNull() & ((is_str & ~numeric) | j.startswith("{") | j.startswith("["))
+        return value, bad
+
+
+def _item_stage1(x: Column) -> Column:
+    return F.struct(J.is_object(x).alias("obj"), *[J.get(x, k).alias(k) for k in _ITEM_KEYS])
+
+
+def _item_stage2(e: Column) -> Column:
+    fields = [e["obj"].alias("obj")]
+    for k in _ITEM_KEYS:
+        fields += [F.to_json(e[k]).alias(f"{k}__j"), J.text(e[k]).alias(f"{k}__s")]
+    return F.struct(*fields)
+
+
+def _item_stage3(e: Column, from_orders: Column) -> Column:
+    L = _Leaves(lambda name: e[name])
+    qty, qty_bad = L.amount(["amount", "quantity"], F.lit(1).cast(WIDE))
+    price, price_bad = L.amount(["price", "unit_price"], F.lit(0).cast(WIDE))
+    sub, sub_bad = L.amount(["subtotal", "price_total"], (price * qty).cast(WIDE))
+    sku = F.when(from_orders, L.text(["variation_id", "item_identifier", "barcode"], "")).otherwise(
+        L.text(["variation_id", "item_identifier"], ""))
+    bad = ~F.coalesce(e["obj"], F.lit(False)) | qty_bad | price_bad | sub_bad
     return F.struct(
-        J.text_or(J.first_truthy(J.get(x, "item_id"), J.get(x, "id")), "").alias("product_id"),
-        J.text_or(J.first_truthy(J.get(x, "name")), UNKNOWN_PRODUCT).alias("product_name"),
+        L.text(["item_id", "id"], "").alias("product_id"),
+        L.text(["name"], UNKNOWN_PRODUCT).alias("product_name"),
         qty.cast(WIDE).alias("quantity"),
-        J.text_or(J.first_truthy(J.get(x, "unit")), DEFAULT_UNIT).alias("unit"),
+        L.text(["unit"], DEFAULT_UNIT).alias("unit"),
         price.cast(WIDE).alias("price"),
         sub.cast(WIDE).alias("subtotal"),
-        J.text_or(sku, "").alias("sku"),
+        sku.alias("sku"),
         F.coalesce(bad, F.lit(True)).alias("bad"),
     )
 
@@ -79,8 +144,11 @@ def documents(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
     Returns the payload tags plus ``parses`` and ``falsy`` (strict JSON and
     falsy body), ``wrapped``, ``failed``, ``error``, and ``customer``,
     ``order`` (structs, NULL when the document gives none) and ``items``
-    (array of structs). The payload text is dropped before the per-capture
-    de-duplication, so only the thin parsed columns are shuffled.
+    (array of structs). Work is staged so each JSON value is located, printed
+    and read once: objects, then leaves, then their JSON text and string
+    value, then the fallback chains over those columns. The payload text is
+    dropped before the per-capture de-duplication, so only the thin parsed
+    columns are shuffled.
     """
     root = F.try_parse_json(F.col("payload"))
     df = spread(payloads).select(
@@ -89,91 +157,102 @@ def documents(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
         root.alias("_root"),
     )
     r = F.col("_root")
-    wrapped = F.coalesce(J.has_key(r, "order_header"), F.lit(False))
-    df = df.withColumn("wrapped", F.col("parses") & wrapped).withColumn(
-        "_h", F.when(F.col("parses") & wrapped, J.get(r, "order_header")).when(F.col("parses"), r))
+    wrapped = F.col("parses") & F.coalesce(J.has_key(r, "order_header"), F.lit(False))
+    df = df.select(
+        *TAGS, "order_key", "parses", wrapped.alias("wrapped"),
+        F.coalesce(J.truthy(r), F.lit(False)).alias("_root_truthy"),
+        J.is_object(r).alias("_root_obj"),
+        F.when(wrapped, J.get(r, "order_header")).when(F.col("parses"), r).alias("_h"))
+    keep = [*TAGS, "order_key", "parses", "wrapped", "_root_truthy", "_root_obj"]
     h = F.col("_h")
+    orders_arr = J.as_array(J.get(h, "orders"))
+    df = df.select(
+        *keep, "_h", J.is_object(h).alias("_h_obj"),
+        *[J.get(h, key).alias(name) for name, _, key in _OBJECTS],
+        orders_arr.alias("_orders"), J.as_array(J.get(h, "items")).alias("_items_arr"),
+        J.get(F.get(orders_arr, 0), "status").alias("st"))
+    keep += ["_h_obj", "_orders", "_items_arr"]
+    df = df.select(
+        *keep, "st",
+        *[F.col(name).alias(name) for name, _, _ in _OBJECTS],
+        *[J.is_object(F.col(name)).alias(f"{name}__obj") for name, _, _ in _OBJECTS],
+        *[J.get(F.col(parent), key).alias(name) for name, parent, key in _LEAVES])
+    keep += [f"{name}__obj" for name, _, _ in _OBJECTS] + [name for name, _, _ in _OBJECTS]
+    leaf_names = [n for n, _, _ in _LEAVES if n != "addr"] + ["st"] + [n for n, _ in _ADDRESS]
+    df = df.select(
+        *keep, *[n for n, _, _ in _LEAVES], "st",
+        J.is_object(F.col("addr")).alias("addr__obj"),
+        *[J.get(F.col("addr"), key).alias(name) for name, key in _ADDRESS])
+    keep += ["addr", "addr__obj"]
+    from_orders = F.col("_orders").isNotNull()
+    items_s1 = F.transform(F.when(from_orders, F.col("_orders")).otherwise(F.col("_items_arr")), _item_stage1)
+    df = df.select(
+        *keep, F.size("_orders").alias("_n_orders"), from_orders.alias("_from_orders"),
+        F.transform(items_s1, _item_stage2).alias("_items2"),
+        *[x for n in leaf_names for x in (F.to_json(F.col(n)).alias(f"{n}__j"), J.text(F.col(n)).alias(f"{n}__s"))])
+    L = _Leaves(F.col)
 
     # --- customer -------------------------------------------------------
-    has_crm, has_buyer = J.has_key(h, "crm_customer"), J.has_key(h, "buyer")
-    c, b = J.get(h, "crm_customer"), J.get(h, "buyer")
-    addr = J.get(b, "address")
-    postal = J.text_or(J.first_truthy(J.get(addr, "zip_code"), J.get(addr, "postal_code")), "")
-    parts = [J.get(addr, k) for k in ("prefecture", "address_1", "address_2")]
-    address = F.concat_ws(" ", *[F.when(J.truthy(p), J.text(p)) for p in parts])
+    has_crm, has_buyer = F.col("c").isNotNull(), F.col("b").isNotNull()
+    postal = L.text(["a_zip_code", "a_postal_code"], "")
+    address = F.concat_ws(" ", *[F.when(L.truthy(n), L.s(n)) for n in ("a_prefecture", "a_address_1", "a_address_2")])
     crm = F.struct(
-        J.text_or(J.first_truthy(J.get(c, "customer_id"), J.get(c, "id")), "").alias("id"),
-        J.text_or(J.first_truthy(J.get(c, "name")), "").alias("name"),
-        J.text_or(J.first_truthy(J.get(c, "mail_address"), J.get(c, "email"), J.get(b, "mail_address")), "").alias("email"),
-        J.text_or(J.first_truthy(J.get(c, "tel"), J.get(c, "phone"), J.get(b, "tel")), "").alias("phone"),
-        postal.alias("postal_code"),
-        address.alias("address"),
-    )
-    name_part = lambda k: F.coalesce(J.text(F.when(~F.is_variant_null(J.get(b, k)), J.get(b, k))), F.lit(""))
+        L.text(["c_customer_id", "c_id"], "").alias("id"),
+        L.text(["c_name"], "").alias("name"),
+        L.text(["c_mail_address", "c_email", "b_mail_address"], "").alias("email"),
+        L.text(["c_tel", "c_phone", "b_tel"], "").alias("phone"),
+        postal.alias("postal_code"), address.alias("address"))
+
+    def name_part(n):
+        return F.when(L.j(n).isNull() | (L.j(n) == "null"), F.lit("")).otherwise(F.coalesce(L.s(n), F.lit("")))
+
     buyer = F.struct(
-        J.text_or(J.first_truthy(J.get(b, "id"), J.get(b, "buyer_id")), "").alias("id"),
-        strip_white(F.concat(name_part("last_name"), F.lit(" "), name_part("first_name"))).alias("name"),
-        J.text_or(J.first_truthy(J.get(b, "mail_address"), J.get(b, "email")), "").alias("email"),
-        J.text_or(J.first_truthy(J.get(b, "tel"), J.get(b, "phone")), "").alias("phone"),
-        postal.alias("postal_code"),
-        address.alias("address"),
-    )
+        L.text(["b_id", "b_buyer_id"], "").alias("id"),
+        strip_white(F.concat(name_part("b_last_name"), F.lit(" "), name_part("b_first_name"))).alias("name"),
+        L.text(["b_mail_address", "b_email"], "").alias("email"),
+        L.text(["b_tel", "b_phone"], "").alias("phone"),
+        postal.alias("postal_code"), address.alias("address"))
     cust = F.when(has_crm, crm).when(has_buyer, buyer)
 
     # --- order ------------------------------------------------------------
-    ti, pi = J.get(h, "time_info"), J.get(h, "price_info")
-    order_id = J.text(J.first_truthy(J.get(h, "unique_key"), J.get(h, "order_id"), J.get(h, "id")))
-    date_text = J.text(J.first_truthy(J.get(ti, "ordered"), J.get(h, "order_date")))
-    orders_arr = J.as_array(J.get(h, "orders"))
-    items_arr = J.as_array(J.get(h, "items"))
-    first_status = J.get(F.get(orders_arr, 0), "status")
-    status = F.when(
-        (F.size(orders_arr) > 0) & J.truthy(first_status),
-        J.translate(J.text(first_status), STATUS_LABELS),
-    ).otherwise(F.lit(UNPROCESSED))
-    pay = J.get(h, "payment")
-    payment = F.when(pay.isNull(), F.lit("")).when(F.is_variant_null(pay), F.lit(None)).otherwise(
-        J.translate(J.text(pay), PAYMENT_LABELS))
-    total_v = J.first_truthy(J.get(pi, "total"), J.get(h, "total_amount"))
-    fee_v = J.first_truthy(J.get(pi, "shipping_fee"), J.get(h, "shipping_fee"))
-    tax_v = J.first_truthy(J.get(pi, "tax"), J.get(h, "tax_amount"))
+    order_id = L.text(["h_unique_key", "h_order_id", "h_id"])
+    date_text = L.text(["ti_ordered", "h_order_date"])
+    status = F.when((F.col("_n_orders") > 0) & L.truthy("st"), J.translate(L.s("st"), STATUS_LABELS)).otherwise(
+        F.lit(UNPROCESSED))
+    payment = (F.when(L.j("h_payment").isNull(), F.lit("")).when(L.j("h_payment") == "null", F.lit(None))
+               .otherwise(J.translate(L.s("h_payment"), PAYMENT_LABELS)))
     zero = F.lit(0).cast(WIDE)
+    total, total_bad = L.amount(["pi_total", "h_total_amount"], zero)
+    fee, fee_bad = L.amount(["pi_shipping_fee", "h_shipping_fee"], zero)
+    tax, tax_bad = L.amount(["pi_tax", "h_tax_amount"], zero)
     order = F.struct(
-        order_id.alias("id"),
-        order_id.alias("order_number"),
+        order_id.alias("id"), order_id.alias("order_number"),
         parse_timestamp(date_text).alias("order_date"),
-        status.alias("status"),
-        payment.cast("string").alias("payment_method"),
-        J.amount_value(total_v, zero).cast(WIDE).alias("total_amount"),
-        J.amount_value(fee_v, zero).cast(WIDE).alias("shipping_fee"),
-        J.amount_value(tax_v, zero).cast(WIDE).alias("tax"),
-    )
+        status.alias("status"), payment.cast("string").alias("payment_method"),
+        total.cast(WIDE).alias("total_amount"), fee.cast(WIDE).alias("shipping_fee"), tax.cast(WIDE).alias("tax"))
+    items = F.transform(F.col("_items2"), lambda e: _item_stage3(e, F.col("_from_orders")))
 
-    # --- items ------------------------------------------------------------
-    from_orders = orders_arr.isNotNull()
-    arr = F.when(from_orders, orders_arr).otherwise(items_arr)
-    items = F.transform(arr, lambda x: _item(x, from_orders))
+    def wrong(name):
+        return F.col(name).isNotNull() & ~F.coalesce(F.col(f"{name}__obj"), F.lit(False))
 
     df = df.select(
-        *TAGS, "order_key", "parses", "wrapped", "_h",
-        has_crm.alias("_has_crm"), has_buyer.alias("_has_buyer"),
-        c.alias("_c"), b.alias("_b"), addr.alias("_addr"), ti.alias("_ti"), pi.alias("_pi"),
+        *TAGS, "order_key", "parses", "wrapped", "_root_truthy", "_root_obj", "_h_obj",
         cust.alias("customer"), order.alias("order"), items.alias("items"),
-        total_v.alias("_tv"), fee_v.alias("_fv"), tax_v.alias("_xv"),
-        F.col("_root"),
-    )
+        wrong("c").alias("_c_bad"), wrong("b").alias("_b_bad"),
+        (has_buyer & wrong("addr")).alias("_addr_bad"), wrong("ti").alias("_ti_bad"), wrong("pi").alias("_pi_bad"),
+        total_bad.alias("_tb"), fee_bad.alias("_fb"), tax_bad.alias("_xb"))
     error = (
         F.when(~F.col("parses"), F.lit("payload is not JSON"))
-        .when(~J.is_object(F.col("_root")), F.lit("document is not an object"))
-        .when(~J.is_object(F.col("_h")), F.lit("order_header is not an object"))
-        .when(F.col("_has_crm") & _wrong_kind(F.col("_c")), F.lit("crm_customer is not an object"))
-        .when(F.col("_has_buyer") & _wrong_kind(F.col("_b")), F.lit("buyer is not an object"))
-        .when(F.col("_has_buyer") & _wrong_kind(F.col("_addr")), F.lit("buyer.address is not an object"))
-        .when(_wrong_kind(F.col("_ti")), F.lit("time_info is not an object"))
-        .when(_wrong_kind(F.col("_pi")), F.lit("price_info is not an object"))
-        .when(J.bad_amount(F.col("_tv")), F.lit("total is not a number"))
-        .when(J.bad_amount(F.col("_fv")), F.lit("shipping_fee is not a number"))
-        .when(J.bad_amount(F.col("_xv")), F.lit("tax is not a number"))
+        .when(~F.coalesce(F.col("_root_obj"), F.lit(False)), F.lit("document is not an object"))
+        .when(~F.coalesce(F.col("_h_obj"), F.lit(False)), F.lit("order_header is not an object"))
+        .when(F.col("_c_bad"), F.lit("crm_customer is not an object"))
+        .when(F.col("_b_bad"), F.lit("buyer is not an object"))
+        .when(F.col("_addr_bad"), F.lit("buyer.address is not an object"))
+        .when(F.col("_ti_bad"), F.lit("time_info is not an object"))
+        .when(F.col("_pi_bad"), F.lit("price_info is not an object"))
+        .when(F.col("_tb"), F.lit("total is not a number"))
+        .when(F.col("_fb"), F.lit("shipping_fee is not a number"))
+        .when(F.col("_xb"), F.lit("tax is not a number"))
         .when(F.exists(F.col("items"), lambda i: i["bad"]), F.lit("an item is not an object or has a bad amount"))
     )
     df = df.withColumn("error", error).withColumn("failed", F.col("error").isNotNull())
@@ -181,7 +260,7 @@ def documents(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
     cust_key = F.when(F.col("customer.id") != "", F.col("customer.id")).otherwise(F.col("customer.email"))
     out = df.select(
         *TAGS, "order_key", "parses",
-        (F.col("parses") & ~J.truthy(F.col("_root"))).alias("falsy"),
+        (F.col("parses") & ~F.col("_root_truthy")).alias("falsy"),
         "wrapped", "failed", "error",
         F.when(ok & F.col("customer").isNotNull() & (cust_key != ""),
                F.col("customer").withField("id", cust_key)).alias("customer"),

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.normalize import documents
-from orderlake.sources.tables import lit_ts, read_table, store_tables
-from orderlake.session import configure, shared_dir
+from orderlake.sources.tables import lit_ts, materialize, read_table, store_tables
+from orderlake.session import configure, run_dir
 
 # Fixed clock and reference date, so every run of a query gives the same rows.
 NOW = "2027-02-01T00:00:00Z"
@@ -29,12 +29,11 @@ def stored(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def parsed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Every payload parsed once per capture_id, checkpointed to the shared
-    folder: the parsed documents feed several joins, and the checkpoint keeps
-    the parse (and its Python check) from running once per branch."""
+    """Every payload parsed once per capture_id, written to the shared folder
+    and read back: the parsed documents feed several joins, and the written
+    copy keeps the parse (and its Python check) from running once per branch."""
     (payloads,) = inputs(spark, root, "payloads")
-    shared_dir(spark)
-    return documents(payloads).checkpoint(eager=True)
+    return materialize(spark, documents(payloads), run_dir(spark, "parsed_documents"))
 
 
 def busiest_tenant(orders: DataFrame) -> str | None:
