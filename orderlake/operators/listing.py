@@ -75,9 +75,12 @@ def list_detail_reconciliation(conformed: DataFrame, orders: DataFrame) -> DataF
     """Latest list view of each order id against the stored orders:
     'missing', 'match' (some stored row has the same total) or
     'total_mismatch'."""
+    # Latest capture wins, then the larger total; remaining ties (rows of
+    # different sellers captured at the same instant) go to the larger
+    # seller id, then platform, so the choice is repeatable.
     latest = conformed.groupBy(F.col("id").alias("order_id")).agg(
         F.max_by(F.struct("platform", "user_id", "total_amount"),
-                 F.struct("captured_at", "total_amount")).alias("l"))
+                 F.struct("captured_at", "total_amount", F.coalesce("user_id", F.lit("")), "platform")).alias("l"))
     stored = orders.select(F.col("id").alias("_sid"), F.col("total_amount").alias("_st"))
     j = latest.join(stored, latest["order_id"] == stored["_sid"], "left")
     g = j.groupBy("order_id", "l").agg(
