@@ -140,3 +140,10 @@ def conform_list_orders(spark: SparkSession, root: str) -> DataFrame:
 def list_detail_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     rows, o = inputs(spark, root, "list_rows", "store_orders")
     return listing.list_detail_reconciliation(listing.conform_list_orders(rows), o)
+
+
+def learn_list_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Selector profiles learned from list pages whose orders are stored."""
+    from orderlake.operators.profiles import learn_list_profiles as learn
+    c, prof, o = inputs(spark, root, "captures", "list_profiles", "store_orders")
+    return learn(c, o, prof)
