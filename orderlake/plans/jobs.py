@@ -46,9 +46,17 @@ def archive(spark: SparkSession, captures: DataFrame, resolved: DataFrame, out:
         F.when(F.col("payload").isNotNull(), F.lit("payload")).otherwise(F.lit("html")).alias("archived"))
 
 
+def keyed(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Stored tables with each id once: repeated ids fold to their most
+    recently updated row before loading, so the written tables are keyed and
+    a re-run on them with the same input changes only ``updated_at``."""
+    return {n: merge.one_row_per_id(t) for n, t in tables.items()}
+
+
 def run_detail_ingest(spark: SparkSession, captures: DataFrame, payloads: DataFrame,
                       tables: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
     """Resolve, archive, parse, load and report; every output is written under ``out``."""
+    tables = keyed(tables)
     resolved = materialize(spark, pages.resolve_payloads(captures, payloads), f"{out}/resolved")
     archive(spark, captures, resolved, out)
     docs = documents(detail_documents(captures, payloads, resolved))
