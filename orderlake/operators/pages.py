@@ -83,7 +83,8 @@ def profile_table(profiles: DataFrame) -> dict:
     return out
 
 
-def _pass_function(generic: bool, base: bool, links: bool, profiles: dict | None, max_orders: int | None):
+def _pass_function(generic: bool, base: bool, links: bool, profiles: dict | None, max_orders: int | None,
+                   by_platform: bool = False):
     def run(batches):
         import pyarrow as pa
 
@@ -115,12 +116,15 @@ def _pass_function(generic: bool, base: bool, links: bool, profiles: dict | None
             for html, plat, is_list in zip(htmls, plats, lists):
                 prof = compiled.get(plat) if compiled is not None and is_list else None
                 page = H.read_page(html, build_tree=prof is not None) if html else None
+                is_base = plat == "base"
                 if generic:
-                    s, p = H.embedded_generic(page.scripts) if page else (None, None)
+                    want = page is not None and not (by_platform and is_base)
+                    s, p = H.embedded_generic(page.scripts) if want else (None, None)
                     cols["g_strategy"].append(s)
                     cols["g_payload"].append(p)
                 if base:
-                    s, p = H.embedded_base(page.scripts) if page else (None, None)
+                    want = page is not None and (is_base or not by_platform)
+                    s, p = H.embedded_base(page.scripts) if want else (None, None)
                     cols["b_strategy"].append(s)
                     cols["b_payload"].append(p)
                 if links:
@@ -136,9 +140,11 @@ def _pass_function(generic: bool, base: bool, links: bool, profiles: dict | None
 
 
 def page_pass(captures: DataFrame, generic: bool = False, base: bool = False, links: bool = False,
-              profiles: dict | None = None, max_orders: int | None = None) -> DataFrame:
+              profiles: dict | None = None, max_orders: int | None = None, by_platform: bool = False) -> DataFrame:
     """Run the HTML pass and return one row per capture_id with the asked-for
-    outputs. Only ``capture_id, platform, html`` and the list flag reach Python."""
+    outputs. Only ``capture_id, platform, html`` and the list flag reach Python.
+    With ``by_platform``, BASE pages get only the BASE cascade and other pages
+    only the generic one."""
     fields = [T.StructField("capture_id", T.LongType())]
     if generic:
         fields += [T.StructField("g_strategy", T.StringType()), T.StructField("g_payload", T.StringType())]
@@ -151,7 +157,7 @@ def page_pass(captures: DataFrame, generic: bool = False, base: bool = False, li
     thin = spread(captures).select(
         "capture_id", "platform", "html",
         F.coalesce(url_flags(F.col("url"))["is_order_list"], F.lit(False)).alias("_list"))
-    out = thin.mapInArrow(_pass_function(generic, base, links, profiles, max_orders), T.StructType(fields))
+    out = thin.mapInArrow(_pass_function(generic, base, links, profiles, max_orders, by_platform), T.StructType(fields))
     return once_per_capture(out)
 
 
@@ -202,6 +208,12 @@ def usable_payload(text: Column) -> Column:
     return v.isNotNull() & strict_json(text) & J.truthy(v)
 
 
+def usable_embedded(text: Column) -> Column:
+    """An embedded candidate (always valid JSON, as the page pass prints it)
+    that is not falsy."""
+    return F.coalesce(J.truthy(F.try_parse_json(text)), F.lit(False))
+
+
 def resolve_payloads(captures: DataFrame, payloads: DataFrame) -> DataFrame:
     """Choose one payload per captured page.
 
@@ -212,7 +224,8 @@ def resolve_payloads(captures: DataFrame, payloads: DataFrame) -> DataFrame:
     tenant with order_key k. Other platforms use the generic cascade. A
     candidate that is absent, not JSON or falsy counts as none.
     """
-    pass_out = page_pass(captures.filter(F.col("html").isNotNull()), generic=True, base=True, links=True)
+    pass_out = page_pass(captures.filter(F.col("html").isNotNull()), generic=True, base=True, links=True,
+                         by_platform=True)
     meta = once_per_capture(captures.select("capture_id", "target_url", "url", "platform", "user_id", "job_id", "captured_at"))
     keyed = meta.select(
         "capture_id", "platform", "user_id", "job_id", "captured_at",
@@ -220,8 +233,11 @@ def resolve_payloads(captures: DataFrame, payloads: DataFrame) -> DataFrame:
     pages = keyed.join(pass_out, "capture_id", "left").withColumn(
         "_k2", url_key(F.get(F.col("links"), 0)))
 
-    bodies = once_per_capture(payloads.select("capture_id", "order_key", "user_id", "captured_at", "payload"))
-    bodies = bodies.withColumn("_ok", usable_payload(F.col("payload")))
+    # Validity is judged before the de-duplication shuffle, so both uses of
+    # ``bodies`` share one shuffle output and the check runs once per body.
+    bodies = once_per_capture(payloads.select(
+        "capture_id", "order_key", "user_id", "captured_at", "payload",
+        usable_payload(F.col("payload")).alias("_ok")))
     same = bodies.select(F.col("capture_id").alias("_scid"), F.col("order_key").alias("_skey"),
                          F.col("payload").alias("_sp"), F.col("_ok").alias("_sok"))
     latest = bodies.groupBy(F.col("user_id").alias("_luid"), F.col("order_key").alias("_lkey")).agg(
@@ -240,14 +256,14 @@ def resolve_payloads(captures: DataFrame, payloads: DataFrame) -> DataFrame:
 
     base = pages.filter(F.col("platform") == "base")
     base = api_body(api_body(base, "_k1", "1"), "_k2", "2")
-    emb_b = F.when(usable_payload(F.col("b_payload")), F.col("b_payload"))
+    emb_b = F.when(usable_embedded(F.col("b_payload")), F.col("b_payload"))
     base = base.select(
         "capture_id", "platform", "user_id", "job_id", "captured_at",
         F.when(F.col("body1").isNotNull(), F.lit("api_url_key"))
         .when(F.col("body2").isNotNull(), F.lit("api_link_key"))
         .when(emb_b.isNotNull(), F.lit("embedded")).alias("source"),
         F.coalesce("body1", "body2", emb_b).alias("payload"))
-    emb_g = F.when(usable_payload(F.col("g_payload")), F.col("g_payload"))
+    emb_g = F.when(usable_embedded(F.col("g_payload")), F.col("g_payload"))
     other = pages.filter(~F.col("platform").eqNullSafe(F.lit("base"))).select(
         "capture_id", "platform", "user_id", "job_id", "captured_at",
         F.when(emb_g.isNotNull(), F.lit("embedded")).alias("source"), emb_g.alias("payload"))
