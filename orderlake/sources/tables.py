@@ -67,5 +67,7 @@ def spread(df: DataFrame) -> DataFrame:
     per-row work. Inputs that already have at least as many partitions as
     the cluster's parallelism (any large table) are left as read, so no
     shuffle is added at scale."""
+    if df.isStreaming:  # micro-batches are split by the source
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
