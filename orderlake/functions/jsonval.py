@@ -4,7 +4,9 @@ Order documents are schemaless: every key is optional and ids or amounts may
 be JSON numbers or strings. Fields are read by fallback chains of "the first
 truthy value", where a value is falsy if absent, null, false, numeric zero,
 an empty string, an empty array or an empty object (the string ``"0"`` is
-truthy). All of this stays in JVM expressions over Variant.
+truthy). All of this stays in JVM expressions over Variant; the chains
+themselves are built in ``orderlake.operators.normalize`` over columns that
+hold each value's JSON text once.
 """
 
 from __future__ import annotations
@@ -14,10 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WIDE = T.DecimalType(24, 6)
-_ZERO = r"^-?0*(\.0*)?([eE][-+]?[0-9]+)?$"
-# A string amount must read as a plain decimal number (optionally signed, with
-# an exponent, surrounded by white space); "1,200" does not.
-_NUMBER_TEXT = r"(?U)^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+# JSON text of a numeric zero in any spelling (0, -0, 0.0, 0e5).
+ZERO = r"^-?0*(\.0*)?([eE][-+]?[0-9]+)?$"
 
 
 def get(v: Column, key: str) -> Column:
@@ -48,49 +48,15 @@ def truthy(v: Column) -> Column:
         v.isNotNull()
         & ~F.is_variant_null(v)
         & ~js.isin("false", '""', "[]", "{}")
-        & ~js.rlike(_ZERO)
+        & ~js.rlike(ZERO)
     )
 
 
-def first_truthy(*values: Column) -> Column:
-    """The first truthy Variant among ``values``, else NULL."""
-    return F.coalesce(*[F.when(truthy(v), v) for v in values])
-
-
 def text(v: Column) -> Column:
     """Variant as text: strings as they are, numbers as their decimal text."""
     return F.try_variant_get(v, "$", "string")
 
 
-def text_or(v: Column, default: str) -> Column:
-    return F.coalesce(text(v), F.lit(default))
-
-
-def is_string(v: Column) -> Column:
-    return F.to_json(v).startswith('"')
-
-
-def is_container(v: Column) -> Column:
-    js = F.to_json(v)
-    return js.startswith("{") | js.startswith("[")
-
-
-def amount_value(v: Column, default: Column) -> Column:
-    """The decimal value of chosen amount ``v``, or ``default`` when no value
-    was chosen. Strings are parsed as decimal text; numbers cast exactly."""
-    s = text(v)
-    from_string = F.when(s.rlike(_NUMBER_TEXT), F.trim(s).try_cast(WIDE))
-    return F.when(v.isNull(), default).when(is_string(v), from_string).otherwise(
-        F.try_variant_get(v, "$", "decimal(24,6)"))
-
-
-def bad_amount(v: Column) -> Column:
-    """A chosen amount the parser cannot read: a string that is not a decimal
-    number, or an object or array."""
-    return v.isNotNull() & (
-        (is_string(v) & ~F.coalesce(text(v).rlike(_NUMBER_TEXT), F.lit(False))) | is_container(v))
-
-
 def translate(code: Column, mapping: dict[str, str]) -> Column:
     """Code to label by a literal map; unknown codes pass through."""
     m = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])

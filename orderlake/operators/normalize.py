@@ -44,7 +44,8 @@ TAGS = ["capture_id", "platform", "user_id", "job_id", "captured_at"]
 
 
 _FALSY_JSON = ("null", "false", '""', "[]", "{}")
-_ZERO = r"^-?0*(\.0*)?([eE][-+]?[0-9]+)?$"
+# A string amount must read as a plain decimal number (optionally signed, with
+# an exponent, surrounded by white space); "1,200" does not.
 _NUMBER_TEXT = r"(?U)^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 # Leaves read from the header, as (name, parent, key). Parents are read first.
@@ -83,7 +84,7 @@ class _Leaves:
 
     def truthy(self, n: str) -> Column:
         j = self.j(n)
-        return j.isNotNull() & ~j.isin(*_FALSY_JSON) & ~j.rlike(_ZERO)
+        return j.isNotNull() & ~j.isin(*_FALSY_JSON) & ~j.rlike(J.ZERO)
 
     def pick(self, names, field) -> Column:
         """``field`` (``j`` or ``s``) of the first truthy leaf among ``names``."""
