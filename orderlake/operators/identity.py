@@ -10,6 +10,8 @@ recomputes one round only.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,6 @@ from orderlake.session import run_dir
 from orderlake.sources.tables import materialize
 
 MIN_PHONE_DIGITS = 6
-MAX_ROUNDS = 64
 
 
 def link_edges(customers: DataFrame) -> DataFrame:
@@ -41,7 +42,9 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     folder = run_dir(spark, "components")
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     labels = nodes.select(F.col("id").alias("v"), F.col("id").alias("l")).distinct()
-    for round_no in range(MAX_ROUNDS):
+    # Rounds run until no label changes; pointer jumping keeps the count near
+    # the logarithm of the longest chain.
+    for round_no in itertools.count():
         nbr = both.join(labels, both["b"] == labels["v"]).select(F.col("a").alias("v"), "l")
         cand = labels.unionByName(nbr).groupBy("v").agg(F.min("l").alias("l"))
         up = cand.select(F.col("v").alias("_u"), F.col("l").alias("_ul"))

@@ -92,3 +92,22 @@ def test_approximate_counts_within_bounds(spark, data_root, folder):
     top = approx.approx_top_products(t["orders"], t["order_items"], k=10).collect()
     for r in top:
         assert r.est_orders == ratio[(r.user_id, r.platform, r.product_name)].order_count
+
+
+def test_long_chains_join_one_component(spark):
+    # Made-up customers linked in a chain of 40 through alternating shared
+    # emails and phones; the smallest id labels them all.
+    import datetime as dt
+
+    from orderlake import schemas
+    t = dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(40):
+        email = f"m{i // 2}@example.com" if i % 2 == 0 else f"m{(i - 1) // 2}@example.com"
+        phone = f"000-1111-{(i + 1) // 2:04d}"
+        rows.append((f"c{i:03d}", "n", email, phone, None, None, "base", None, t, t))
+    rows.append(("z-alone", "n", "", "12", None, None, "base", None, t, t))
+    df = spark.createDataFrame(rows, schemas.CUSTOMERS)
+    got = {r.customer_id: (r.component_id, r.size) for r in identity.customer_identity_links(df).collect()}
+    assert got == brute_components(df.collect())
+    assert got["c039"] == ("c000", 40) and got["z-alone"] == ("z-alone", 1)

@@ -25,3 +25,9 @@ def test_summary_scans_only_needed_columns(spark, data_root):
     p = plan(Q.order_summary(spark, f"{data_root}/sf0.01"))
     assert "Expand" not in p
     assert "ReadSchema: struct<order_id:string,quantity:decimal(10,2)>" in p
+
+
+def test_top_products_limit_runs_before_the_shuffle(spark, data_root):
+    p = plan(Q.approx_top_products(spark, f"{data_root}/sf0.01"))
+    before = p.split("Exchange hashpartitioning(user_id")[1]
+    assert "WindowGroupLimit" in before
