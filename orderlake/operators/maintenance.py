@@ -90,13 +90,21 @@ def apply_delete_requests(requests: DataFrame, customers: DataFrame, orders: Dat
         "request_id", "target_table", "target_id", "viewer",
         F.lower("target_table").alias("_table"),
         F.struct("requested_at", "request_id").alias("_seq"))
-    classes = (customers.groupBy("id", "user_id").count().withColumn("_table", F.lit("customers"))
-               .unionByName(orders.groupBy("id", "user_id").count().withColumn("_table", F.lit("orders"))))
-    on_target = (classes["_table"] == req["_table"]) & (classes["id"] == req["target_id"])
-    allowed = classes["user_id"].isNull() | (classes["user_id"] == req["viewer"])
-    deleter = classes.join(req, on_target & allowed, "inner").groupBy(
-        classes["_table"], classes["id"], classes["user_id"]).agg(
-        F.min_by(req["request_id"], req["_seq"]).alias("_by"), F.min(req["_seq"]).alias("_by_seq"))
+    # Classes are formed only for stored rows some request names, so a few
+    # requests never aggregate whole tables.
+    targets = requests.select(F.lower("target_table").alias("_tt"), F.col("target_id").alias("_t"))
+
+    def named(df: DataFrame, table: str) -> DataFrame:
+        t = targets.filter(F.col("_tt") == table).select("_t").distinct()
+        return df.join(t, df["id"] == t["_t"], "left_semi").groupBy("id", "user_id").count().withColumn(
+            "_table", F.lit(table))
+
+    classes = named(customers, "customers").unionByName(named(orders, "orders"))
+    r = req.select(*[F.col(c).alias(f"r{c}") for c in ("request_id", "target_id", "viewer", "_table", "_seq")])
+    on_target = (F.col("_table") == F.col("r_table")) & (F.col("id") == F.col("rtarget_id"))
+    allowed = F.col("user_id").isNull() | (F.col("user_id") == F.col("rviewer"))
+    deleter = classes.join(r, on_target & allowed, "inner").groupBy("_table", "id", "user_id").agg(
+        F.min_by("rrequest_id", "r_seq").alias("_by"), F.min("r_seq").alias("_by_seq"))
     fate = classes.alias("c").join(
         deleter.alias("d"),
         (F.col("c._table") == F.col("d._table")) & (F.col("c.id") == F.col("d.id"))
