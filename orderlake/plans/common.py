@@ -28,12 +28,14 @@ def stored(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return store_tables(spark, root)
 
 
-def parsed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Every payload parsed once per capture_id, written to the shared folder
-    and read back: the parsed documents feed several joins, and the written
-    copy keeps the parse (and its Python check) from running once per branch."""
+def parsed_documents(spark: SparkSession, root: str, reuse: bool = False) -> DataFrame:
+    """Every payload parsed once per capture_id. With ``reuse`` (the caller
+    reads the documents in several branches, as the load does) they are
+    written to the shared folder and read back, so the parse and its Python
+    check run once rather than once per branch."""
     (payloads,) = inputs(spark, root, "payloads")
-    return materialize(spark, documents(payloads), run_dir(spark, "parsed_documents"))
+    docs = documents(payloads)
+    return materialize(spark, docs, run_dir(spark, "parsed_documents")) if reuse else docs
 
 
 def busiest_tenant(orders: DataFrame) -> str | None:

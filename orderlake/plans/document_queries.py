@@ -58,7 +58,7 @@ def authorize_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _load(spark: SparkSession, root: str) -> load.LoadResult:
-    return load.load_orders(parsed_documents(spark, root), stored(spark, root), now_col())
+    return load.load_orders(parsed_documents(spark, root, reuse=True), stored(spark, root), now_col())
 
 
 def load_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +79,7 @@ def upsert_order_items(spark: SparkSession, root: str) -> DataFrame:
 
 def stamp_audit(spark: SparkSession, root: str) -> DataFrame:
     t = stored(spark, root)
-    r = load.load_orders(parsed_documents(spark, root), t, now_col())
+    r = load.load_orders(parsed_documents(spark, root, reuse=True), t, now_col())
     return merge.stamp_audit(t["customers"], r.customers, r.customer_writes.select("id"), now_col())
 
 
@@ -105,7 +105,7 @@ def stale_item_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_tenant_customer_conflicts(spark: SparkSession, root: str) -> DataFrame:
     t = stored(spark, root)
-    docs = parsed_documents(spark, root)
+    docs = parsed_documents(spark, root, reuse=True)
     rows = docs.filter(F.col("customer").isNotNull()).select(
         "capture_id", "captured_at", F.col("customer.id").alias("id"), "user_id")
     return reports.cross_tenant_customer_conflicts(rows, t["customers"])
