@@ -28,16 +28,19 @@ class Group:
         """After the last row of the key."""
 
 
-def stream_groups(heads: DataFrame, rows: DataFrame, key: str, make: Callable[[], Group], schema: str) -> DataFrame:
+def stream_groups(heads: DataFrame, rows: DataFrame, key: str, make: Callable[[], Group], schema: str,
+                  order: str | None = None) -> DataFrame:
     """Run ``make()`` for each value of the BIGINT column ``key``, never null,
-    over its rows in ``heads`` and then its rows in ``rows``."""
+    over its rows in ``heads`` and then its rows in ``rows``, these sorted by
+    their column ``order`` if given."""
 
     def side(df: DataFrame, kind: int):
         return df.select(F.col(key).cast("bigint").alias("key"), F.lit(kind).alias("kind"),
                          F.struct(*[c for c in df.columns if c != key]).alias(f"side{kind}"))
 
     both = side(heads, 0).unionByName(side(rows, 1), allowMissingColumns=True)
-    ordered = both.select("key", "kind", "side0", "side1").repartition("key").sortWithinPartitions("key", "kind")
+    ordered = both.select("key", "kind", "side0", "side1").repartition("key").sortWithinPartitions(
+        "key", "kind", *([F.col("side1")[order]] if order else []))
 
     def run(batches):
         group, current = None, None
