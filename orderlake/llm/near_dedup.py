@@ -13,8 +13,10 @@ is taken off. So at any size frequent shingles get their own weight, and rare
 ones one near the largest.
 
 Equal sets are one member of a bucket. Up to ``FEW`` members are compared in all
-pairs. In a larger bucket all members are compared with a few leaders; those
-that match none stay for the next round, until few are left.
+pairs. In a larger bucket each is compared with the most typical member, the one
+that shares its bands with most others. Members of large buckets also meet in
+buckets of two bands, where the same holds: texts that only share a passage part
+there, and small families within a large bucket are compared in all pairs.
 
 Defined results for odd input: a text of one to four words is one shingle. Null
 texts and texts without words form no groups. Rows that repeat a ``doc_id`` have
@@ -42,7 +44,6 @@ CELLS = 1 << 20  # of the table of document counts
 BLOCK = 1 << 14  # cells in a row
 RARITY = 0.25  # how much more a shingle of one document weighs than one of all
 FEW = 32
-LEADERS = 4
 SALTS = 16
 CHUNK = 1 << 19  # bytes of text worked on together
 
@@ -232,15 +233,29 @@ class _Compare(Group):
 
 def _verified(pairs: DataFrame, texts: DataFrame, weight: np.ndarray, threshold: float) -> DataFrame:
     """Those of ``pairs(a, b, salt)`` that are similar enough."""
-    pairs = store(pairs.groupBy("a", "b").agg(F.max("salt").alias("salt")), "near_pairs")
+    ends = [F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y")]
+    pairs = store(pairs.groupBy(*ends).agg(F.max(F.struct("salt", "a", "b")).alias("p")).select("p.*"), "near_pairs")
     both = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    needed = store(texts.join(both, "id"), "near_texts")
+    needed = store(texts.join(both.hint("shuffle_hash"), "id"), "near_texts")
     key = F.xxhash64("a", "salt").alias("key")
     heads = pairs.select("a", "salt").distinct().join(needed.withColumnRenamed("id", "a"), "a").select(key, "a", "text")
     members = pairs.join(needed.withColumnRenamed("id", "b"), "b").select(key, "a", "b", "text")
     return store(stream_groups(heads, members, "key", lambda: _Compare(weight, threshold), "a bigint, b bigint"), "near_links")
 
 
+def _candidates(members: DataFrame) -> DataFrame:
+    """``(a, b, salt)``: all pairs of the buckets of up to ``FEW`` members, and in
+    larger ones each member with the most typical one."""
+    first = F.max(F.struct("typical", F.xxhash64("id").alias("mixed"), F.col("id").alias("id")))["id"]
+    buckets = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("held"), first.alias("a")).filter("held > 1")
+    rows = members.join(buckets, "bucket")
+    few = rows.filter(F.col("held") <= FEW).groupBy("bucket").agg(F.collect_list("id").alias("ids"))
+    pairs = few.select("ids", F.explode("ids").alias("a")).select("a", F.explode("ids").alias("b")).filter("a < b")
+    salt = F.pmod(F.xxhash64("b"), F.lit(SALTS)).cast("int")
+    return pairs.withColumn("salt", F.lit(0)).unionByName(
+        rows.filter(F.col("held") > FEW).select("a", F.col("id").alias("b"), salt.alias("salt")).filter("a <> b"))
+
+
 def near_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``(doc_id, group_id, group_size, links)`` for each document: the smallest
     ``doc_id`` of its group, and how many other texts it was found similar to."""
@@ -249,26 +264,16 @@ def near_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     sets = store(drawn.filter("set is not null").groupBy("set").agg(F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands")), "near_sets")
     texts = docs.select(F.col("doc_id").alias("id"), "text").filter("id is not null")
 
-    left = store(sets.filter("id is not null").select("id", F.posexplode("bands").alias("band", "value")).select(F.xxhash64("band", "value").alias("bucket"), "id"), "near_buckets")
-    links = []
-    while True:
-        seed = [F.min(F.struct(F.xxhash64(F.lit(i), "id"), F.col("id").alias("id")))["id"] for i in range(LEADERS)]
-        buckets = store(left.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.array_distinct(F.array(*seed)).alias("leaders")).filter("n > 1"), "near_sizes")
-        few = left.join(buckets.filter(F.col("n") <= FEW), "bucket").groupBy("bucket").agg(F.collect_list("id").alias("ids"))
-        one = few.select("ids", F.explode("ids").alias("a")).select("a", F.explode("ids").alias("b")).filter("a < b").withColumn("salt", F.lit(0))
-        large = store(left.join(buckets.filter(F.col("n") > FEW), "bucket").select("bucket", "id", "leaders"), "near_large")
-        salt = F.pmod(F.xxhash64("b"), F.lit(SALTS)).cast("int").alias("salt")
-        led = large.select(F.explode("leaders").alias("a"), F.col("id").alias("b")).filter("a <> b").select("a", "b", salt)
-        found = _verified(one.unionByName(led), texts, weight, threshold)
-        links.append(found)
-        # A member that matches no leader of its bucket stays in it.
-        asked = large.select("bucket", "id", F.explode("leaders").alias("a"))
-        done = asked.filter("a = id").select("bucket", "id").unionByName(
-            asked.join(found.withColumnRenamed("b", "id"), ["a", "id"]).select("bucket", "id")).distinct()
-        left = store(large.select("bucket", "id").join(done, ["bucket", "id"], "left_anti"), "near_buckets")
-        if left.isEmpty():
-            break
-    edges = store(reduce(DataFrame.unionByName, links).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "near_edges")
+    bands = store(sets.filter("id is not null").select("id", F.posexplode("bands").alias("band", "value")).select(
+        "id", "band", F.xxhash64("band", "value").alias("bucket")), "near_buckets")
+    sizes = bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    shared = bands.join(sizes, "bucket")
+    # Members of large buckets meet again in buckets of two bands.
+    typical = shared.groupBy("id").agg(F.sum("n").alias("typical"), F.collect_list(F.when(F.col("n") > FEW, F.struct("band", "bucket"))).alias("large"))
+    members = store(shared.join(typical, "id").select("id", "band", "bucket", "n", "typical", "large"), "near_members")
+    twice = members.filter(F.col("n") > FEW).select("id", "typical", "band", F.col("bucket").alias("one"), F.explode("large").alias("two")).filter(
+        "band < two.band").select("id", "typical", F.xxhash64("one", "two.bucket").alias("bucket"))
+    edges = _verified(_candidates(members).unionByName(_candidates(twice)), texts, weight, threshold)
 
     ends = edges.select(F.col("a").alias("id")).unionByName(edges.select(F.col("b").alias("id")))
     degree = ends.groupBy("id").agg(F.count(F.lit(1)).alias("links"))
