@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from orderlake.llm.chunks import chunks
 from orderlake.llm.tables import read
 
 SAMPLE = 1000
@@ -75,6 +76,9 @@ class LanguageFilters:
 
     def shares(self, texts: pa.Array) -> np.ndarray:
         """For each text and language, the share of n-grams found, less chance."""
+        return np.concatenate([np.zeros((0, len(self.languages))), *(self._shares(part) for _, part in chunks(texts))])
+
+    def _shares(self, texts: pa.Array) -> np.ndarray:
         grams, ends = _ngrams(texts)
         counts, cells = np.diff(ends, prepend=0), _cells(grams)
         out = np.zeros((len(texts), len(self.languages)))

@@ -33,6 +33,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.llm.chunks import chunks
 from orderlake.llm.grouped import Group, stream_groups
 from orderlake.llm.tables import read, store
 from orderlake.operators.identity import components
@@ -45,7 +46,6 @@ BLOCK = 1 << 14  # cells in a row
 RARITY = 0.25  # how much more a shingle of one document weighs than one of all
 FEW = 32
 SALTS = 16
-CHUNK = 1 << 19  # bytes of text worked on together
 
 U = np.uint64
 
@@ -94,24 +94,13 @@ _WORD = np.zeros(256, bool)
 _WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
 
 
-def _chunks(texts: pa.Array):
-    """Slices of about ``CHUNK`` bytes: place and texts."""
-    upto = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
-    at = 0
-    while at < len(texts):
-        end = int(np.searchsorted(upto, (upto[at - 1] if at else 0) + CHUNK)) + 1
-        end = min(end, len(texts), at + 60_000)
-        yield at, texts.slice(at, end - at)
-        at = end
-
-
 def weights(texts: DataFrame) -> np.ndarray:
     """The weight of a shingle for each cell, from how many texts hold it."""
 
     def count(batches):
         cells = np.zeros(CELLS, np.int64)
         for batch in batches:
-            for _, part in _chunks(batch.column(0)):
+            for _, part in chunks(batch.column(0)):
                 cells += np.bincount((Shingles(part).ids % U(CELLS)).astype(np.int64), minlength=CELLS)
         blocks = [(i, own.tobytes()) for i, own in enumerate(cells.reshape(-1, BLOCK)) if own.any()]
         yield _rows(blocks, block=pa.int64(), cells=pa.binary())
@@ -181,7 +170,7 @@ def sketches(docs: DataFrame, weight: np.ndarray) -> DataFrame:
     def run(batches):
         sampler = Sampler(weight)
         for batch in batches:
-            for at, part in _chunks(batch.column(1)):
+            for at, part in chunks(batch.column(1)):
                 with np.errstate(over="ignore"):
                     shingles = Shingles(part)
                     full = np.diff(shingles.ends, prepend=0) > 0
@@ -208,8 +197,8 @@ class _Compare(Group):
         self.weight, self.threshold, self.own = weight, threshold, {}
 
     def _sets(self, rows):
-        texts = rows["text"].combine_chunks()
-        for at, part in _chunks(texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts):
+        texts = rows["text"].combinechunks()
+        for at, part in chunks(texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts):
             with np.errstate(over="ignore"):
                 s = Shingles(part)
             w = s.counts * self.weight[(s.ids % U(CELLS)).astype(np.int64)].astype(float)
