@@ -197,8 +197,7 @@ class _Compare(Group):
         self.weight, self.threshold, self.own = weight, threshold, {}
 
     def _sets(self, rows):
-        texts = rows["text"].combinechunks()
-        for at, part in chunks(texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts):
+        for at, part in chunks(rows["text"].combine_chunks()):
             with np.errstate(over="ignore"):
                 s = Shingles(part)
             w = s.counts * self.weight[(s.ids % U(CELLS)).astype(np.int64)].astype(float)
