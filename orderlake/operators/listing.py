@@ -92,3 +92,17 @@ def list_detail_reconciliation(conformed: DataFrame, orders: DataFrame) -> DataF
         F.lit("total_mismatch"))
     return g.select("order_id", F.col("l.platform").alias("platform"), F.col("l.user_id").alias("user_id"),
                     F.col("l.total_amount").alias("list_total"), "stored_total", state.alias("state"))
+
+
+def list_rows_dedup_report(rows: DataFrame) -> DataFrame:
+    """Per seller and platform: landed rows, those that repeat an order id and
+    total landed before, and how many orders have such repeats. Totals are
+    compared as amounts, or as text where they are none."""
+    amount = display_amount(F.col("total"))
+    total = F.when(amount.isNotNull(), F.struct(F.lit(True).alias("read"), amount.cast("string").alias("v"))).otherwise(
+        F.struct(F.lit(False).alias("read"), F.col("total").alias("v")))
+    group = ["user_id", "platform"]
+    pairs = rows.groupBy(*group, "order_id", total.alias("total")).agg(F.count(F.lit(1)).alias("n"))
+    orders = pairs.groupBy(*group, "order_id").agg(F.sum("n").alias("n"), F.sum(F.col("n") - 1).alias("again"))
+    return orders.groupBy(*group).agg(
+        F.sum("n").alias("landed_rows"), F.sum("again").alias("repeated_rows"), F.count_if(F.col("again") > 0).alias("repeated_orders"))

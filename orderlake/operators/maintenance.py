@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -134,3 +136,47 @@ def apply_delete_requests(requests: DataFrame, customers: DataFrame, orders: Dat
     deleted_order_ids = gone.filter(F.col("_ctable") == "orders").select(F.col("_cid").alias("_did")).distinct()
     new_items, _ = drop_items(items, deleted_order_ids, kept_orders)
     return outcomes, new_customers, new_orders, new_items
+
+
+def check_table_columns(tables: dict[str, tuple[DataFrame, list[str], tuple[str, ...]]]) -> DataFrame:
+    """One row per expected column: whether the stored data has it, whether it may
+    be NULL, and how many rows are. ``tables`` maps a name to the data as
+    stored, the expected columns and those that are never NULL."""
+    parts = []
+    for name, (df, columns, filled) in tables.items():
+        found = [c for c in columns if c in df.columns]
+        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in found] or [F.count(F.lit(1))])
+        parts.append(counts.select(F.explode(F.array(*[F.struct(
+            F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.lit(c in found).alias("present"),
+            F.lit(c not in filled).alias("nullable"), (F.col(c) if c in found else F.lit(None)).cast("bigint").alias("null_rows"))
+            for c in columns])).alias("r")).select("r.*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def repair_stored_tables(customers: DataFrame, orders: DataFrame, items: DataFrame, now: Column) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Drop items without an order, unlink missing customers and keep the latest
+    row per id. Returns the log of repairs and the repaired tables."""
+    known = orders.select(F.col("id").alias("order_id")).distinct()
+    orphans = items.join(known, "order_id", "left_anti")
+    present = customers.select(F.col("id").alias("_cid")).distinct()
+    linked = orders.join(present, orders["customer_id"] == present["_cid"], "left").withColumn(
+        "_lost", F.col("customer_id").isNotNull() & F.col("_cid").isNull())
+
+    def log(rows: DataFrame, table: str, repair: str, count: Column = F.count(F.lit(1))) -> DataFrame:
+        return rows.groupBy("id").agg(count.alias("rows")).filter("rows > 0").select(
+            F.lit(table).alias("table_name"), "id", F.lit(repair).alias("repair"), "rows")
+
+    repaired = {
+        "customers": customers.withColumn("_at", F.col("updated_at")),
+        "orders": linked.select(*[c for c in orders.columns if c not in ("customer_id", "updated_at")],
+                                F.when(~F.col("_lost"), F.col("customer_id")).alias("customer_id"),
+                                F.when(F.col("_lost"), now).otherwise(F.col("updated_at")).alias("updated_at"), F.col("updated_at").alias("_at")),
+        "order_items": items.join(known, "order_id", "left_semi").withColumn("_at", F.col("updated_at")),
+    }
+    logs = [log(orphans, "order_items", "orphan_removed"), log(linked.filter("_lost"), "orders", "customer_unlinked")]
+    out = {}
+    for (name, df), before in zip(repaired.items(), (customers, orders, items)):
+        logs.append(log(df, name, "duplicate_removed", F.count(F.lit(1)) - 1))
+        row = F.struct(*before.columns)
+        out[name] = df.groupBy("id").agg(F.max_by(row, F.struct("_at", F.xxhash64(*before.columns))).alias("r")).select("r.*")
+    return reduce(DataFrame.unionByName, logs), out

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from orderlake.functions import html as H
 from orderlake.functions import jsonval as J
 from orderlake.functions.text import strict_json
-from orderlake.sources.tables import once_per_capture, spread
+from orderlake.sources.tables import once_per_capture
 
 # Default prefix of the order API (a parameter everywhere it is used).
 API_PREFIX = "https://admin.base-shop.example/api/orders/"
@@ -154,7 +154,7 @@ def page_pass(captures: DataFrame, generic: bool = False, base: bool = False, li
         fields += [T.StructField("links", T.ArrayType(T.StringType()))]
     if profiles is not None:
         fields += [T.StructField("rows", T.ArrayType(ROW))]
-    thin = spread(captures).select(
+    thin = captures.select(
         "capture_id", "platform", "html",
         F.coalesce(url_flags(F.col("url"))["is_order_list"], F.lit(False)).alias("_list"))
     out = thin.mapInArrow(_pass_function(generic, base, links, profiles, max_orders, by_platform), T.StructType(fields))
@@ -182,9 +182,9 @@ def order_links(captures: DataFrame, first_only: bool = True) -> DataFrame:
     return x.filter(F.col("link_pos") == 1) if first_only else x
 
 
-def extract_order_rows(captures: DataFrame, profiles: dict, max_orders: int | None = 10) -> DataFrame:
-    """Order rows of list pages by each platform's profile, first
-    ``max_orders`` per page (None or 0: all), missing ids invented as
+def extract_order_rows(captures: DataFrame, profiles: dict, max_orders: int | None = None) -> DataFrame:
+    """Order rows of list pages by each platform's profile, all or the
+    first ``max_orders`` per page, missing ids invented as
     ``<PLATFORM>-<row_pos>-<epoch seconds of captured_at>``."""
     pages = captures.filter(url_flags(F.col("url"))["is_order_list"] & F.col("html").isNotNull())
     p = page_pass(pages, profiles=profiles, max_orders=max_orders or None)

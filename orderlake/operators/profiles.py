@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 from orderlake.functions import html as H
 from orderlake.functions.text import display_amount
 from orderlake.operators.pages import url_flags
-from orderlake.sources.tables import spread
 
 EVIDENCE = T.StructType([
     T.StructField("capture_id", T.LongType()),
@@ -65,7 +64,7 @@ def _evidence_pass(batches):
 def page_evidence(captures: DataFrame) -> DataFrame:
     flags = url_flags(F.col("url"))
     pages = captures.filter(flags["is_order_list"] & ~flags["is_login"] & F.col("html").isNotNull())
-    thin = spread(pages).select("capture_id", "platform", "html")
+    thin = pages.select("capture_id", "platform", "html")
     return thin.mapInArrow(_evidence_pass, EVIDENCE).dropDuplicates(["capture_id", "idx", "attribute", "text"])
 
 

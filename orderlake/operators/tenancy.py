@@ -65,3 +65,24 @@ def authorize_changes(changes: DataFrame, stored: DataFrame) -> DataFrame:
         F.when(is_update, F.lit("update")).otherwise(F.lit("insert")).alias("action"),
         F.when(is_update, F.coalesce(update_ok, F.lit(False))).otherwise(F.lit(True)).alias("allowed"),
     )
+
+
+def authorize_item_changes(changes: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Judge each change of an order item through the orders it belongs to.
+
+    ``changes`` has ``capture_id, id, order_id, user_id`` (the writer). An order
+    is open to a writer when one of its stored rows is shared or the writer's.
+    Inserts need their order open; updates also that of each stored row of the id.
+    """
+    owners = orders.groupBy(F.col("id").alias("_oid")).agg(
+        F.max(F.col("user_id").isNull()).alias("_shared"), F.collect_set("user_id").alias("_owners"))
+    # Few stored rows share an item id; their orders are judged beside the change's own.
+    held = items.groupBy(F.col("id").alias("_iid")).agg(F.collect_list(F.coalesce("order_id", F.lit("\0"))).alias("_held"))
+    j = changes.join(held, changes["id"] == held["_iid"], "left")
+    each = j.select("capture_id", "id", "order_id", F.col("user_id").alias("writer"), F.col("_iid").isNotNull().alias("_update"),
+                    F.explode(F.array_union(F.array("order_id"), F.coalesce("_held", F.array().cast("array<string>")))).alias("_need"))
+    is_open = F.coalesce(F.col("_shared") | F.coalesce(F.array_contains("_owners", F.col("writer")), F.lit(False)), F.lit(False))
+    judged = each.join(owners, each["_need"] == owners["_oid"], "left").groupBy(
+        "capture_id", "id", "order_id", "writer", "_update").agg(F.min(is_open).alias("allowed"))
+    return judged.select("capture_id", "id", "order_id", "writer",
+                         F.when(F.col("_update"), "update").otherwise("insert").alias("action"), "allowed")

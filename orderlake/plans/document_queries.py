@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from orderlake.functions import jsonval as J
 from orderlake.operators import constraints, load, merge, normalize, reports, tenancy
 from orderlake.plans.common import inputs, now_col, parsed_documents, stored
-from orderlake.sources.tables import once_per_capture
+from orderlake.session import run_dir
+from orderlake.sources.tables import materialize, once_per_capture, write_snapshot
 
 
 def read_payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -61,20 +62,34 @@ def _load(spark: SparkSession, root: str) -> load.LoadResult:
     return load.load_orders(parsed_documents(spark, root, reuse=True), stored(spark, root), now_col())
 
 
-def load_orders(spark: SparkSession, root: str) -> DataFrame:
-    return _load(spark, root).outcomes
+def load_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Outcome of each document; writes the rejects and the three new tables
+    under ``out``, by default a new run folder."""
+    out, tables = out or run_dir(spark, "load_orders"), stored(spark, root)
+    docs = parsed_documents(spark, root, reuse=True)
+    decided = materialize(spark, load.decide(docs, tables["customers"], tables["orders"]), f"{out}/decided")
+    r = load.load_orders(docs, tables, now_col(), decided=decided)
+    for name in ("rejects", "customers", "orders", "order_items"):
+        write_snapshot(getattr(r, name), f"{out}/{name}")
+    return r.outcomes
 
 
 def upsert_customers(spark: SparkSession, root: str) -> DataFrame:
-    return _load(spark, root).customers
+    return materialize(spark, _load(spark, root).customers, f"{run_dir(spark, 'upsert_customers')}/customers")
 
 
 def upsert_orders(spark: SparkSession, root: str) -> DataFrame:
-    return _load(spark, root).orders
+    return materialize(spark, _load(spark, root).orders, f"{run_dir(spark, 'upsert_orders')}/orders")
 
 
 def upsert_order_items(spark: SparkSession, root: str) -> DataFrame:
-    return _load(spark, root).order_items
+    return materialize(spark, _load(spark, root).order_items, f"{run_dir(spark, 'upsert_order_items')}/order_items")
+
+
+def authorize_item_changes(spark: SparkSession, root: str) -> DataFrame:
+    t, docs = stored(spark, root), parsed_documents(spark, root, reuse=True)
+    items = normalize.normalize_items(docs).select("capture_id", "id", "order_id")
+    return tenancy.authorize_item_changes(items.join(docs.select("capture_id", "user_id"), "capture_id"), t["orders"], t["order_items"])
 
 
 def stamp_audit(spark: SparkSession, root: str) -> DataFrame:

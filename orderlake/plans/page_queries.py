@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import listing, pages
 from orderlake.plans.common import inputs
-from orderlake.sources.tables import once_per_capture
+from orderlake.session import run_dir
+from orderlake.sources.tables import once_per_capture, write_snapshot
 
 _NON_BLANK = r"(?U)\S"
 
@@ -133,10 +134,18 @@ def dispatch_run_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conform_list_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Landed rows in the orders' shape; rejected ones are written to a run folder."""
     (rows,) = inputs(spark, root, "list_rows")
+    bad = listing.conform_list_orders(rows, keep_rejects=True).filter(F.col("reason").isNotNull())
+    write_snapshot(bad.withColumnRenamed("_total_text", "total"), f"{run_dir(spark, 'conform_list_orders')}/rejects")
     return listing.conform_list_orders(rows).select(*listing.CONFORMED)
 
 
+def list_rows_dedup_report(spark: SparkSession, root: str) -> DataFrame:
+    (rows,) = inputs(spark, root, "list_rows")
+    return listing.list_rows_dedup_report(rows)
+
+
 def list_detail_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     rows, o = inputs(spark, root, "list_rows", "store_orders")
     return listing.list_detail_reconciliation(listing.conform_list_orders(rows), o)

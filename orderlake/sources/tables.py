@@ -20,8 +20,22 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], schemas.INPUTS[name])
 
 
+#: Columns that tenant rules and item units need. A fixed schema would read a
+#: missing one as NULL.
+REQUIRED = {"store_customers": ("user_id", "platform"), "store_orders": ("user_id", "platform"), "store_order_items": ("unit",)}
+
+
+def as_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table with the columns its files have."""
+    return configure(spark).read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
 def store_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The three stored tables under their short names."""
+    """The three stored tables under their short names. A table that lacks a
+    required column is refused."""
+    for name, columns in REQUIRED.items():
+        if missing := set(columns) - set(as_stored(spark, root, name).columns):
+            raise ValueError(f"{name} lacks the column {', '.join(sorted(missing))}")
     return {
         "customers": read_table(spark, root, "store_customers"),
         "orders": read_table(spark, root, "store_orders"),
@@ -62,6 +76,7 @@ def lit_ts(value: str):
     return F.to_timestamp(F.lit(value.replace("Z", "+00:00")))
 
 
+
 def spread(df: DataFrame) -> DataFrame:
     """Give a small input enough partitions to use every core before heavy
     per-row work. Inputs that already have at least as many partitions as
