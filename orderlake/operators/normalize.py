@@ -17,6 +17,7 @@ from orderlake.functions.text import parse_timestamp, strict_json, strip_white
 from orderlake.sources.tables import once_per_capture, spread
 
 WIDE = T.DecimalType(24, 6)
+LARGEST = 10**18 - 1  # whole number that WIDE holds
 UNKNOWN_PRODUCT = "商品名不明"
 DEFAULT_UNIT = "個"
 UNPROCESSED = "未処理"
@@ -96,16 +97,21 @@ class _Leaves:
         return t if default is None else F.coalesce(t, F.lit(default))
 
     def amount(self, names, default: Column) -> tuple[Column, Column]:
-        """(value, bad) of the first truthy leaf read as an exact decimal."""
-        j, s = self.pick(names, "j"), self.pick(names, "s")
-        is_str = j.startswith('"')
-        numeric = F.coalesce(s.rlike(_NUMBER_TEXT), F.lit(False))
-        value = (F.when(j.isNull(), default)
-                 .when(is_str, F.when(numeric, F.trim(s).try_cast(WIDE)))
-                 .when(j == "true", F.lit(1).cast(WIDE))
-                 .otherwise(s.try_cast(WIDE)))
-        bad = j.isNotNull() & ((is_str & ~numeric) | j.startswith("{") | j.startswith("["))
-        return value, bad
+        """(value, bad) of the first truthy leaf read as an exact decimal. A
+        number too large for the type is the largest one, which no table takes."""
+        leaf = F.coalesce(*[F.when(self.truthy(n), F.struct(self.j(n).alias("j"), self.s(n).alias("s"))) for n in names])
+        # Read inside a function of one element, so that the plan holds the chain once.
+        read = F.get(F.transform(F.array(leaf), _number), 0)
+        return F.coalesce(read["value"], default), F.coalesce(read["bad"], F.lit(False))
+
+
+def _number(leaf: Column) -> Column:
+    j, bare = leaf["j"], strip_white(leaf["s"])
+    numeric = F.coalesce(bare.rlike(_NUMBER_TEXT), F.lit(False))
+    most = F.when(bare.startswith("-"), -LARGEST).otherwise(LARGEST).cast(WIDE)
+    value = F.when(j == "true", F.lit(1).cast(WIDE)).when(numeric, F.coalesce(bare.try_cast(WIDE), most))
+    bad = j.isNotNull() & ((j.startswith('"') & ~numeric) | j.startswith("{") | j.startswith("["))
+    return F.struct(value.alias("value"), bad.alias("bad"))
 
 
 def _item_stage1(x: Column) -> Column:
@@ -123,7 +129,8 @@ def _item_stage3(e: Column, from_orders: Column) -> Column:
     L = _Leaves(lambda name: e[name])
     qty, qty_bad = L.amount(["amount", "quantity"], F.lit(1).cast(WIDE))
     price, price_bad = L.amount(["price", "unit_price"], F.lit(0).cast(WIDE))
-    sub, sub_bad = L.amount(["subtotal", "price_total"], (price * qty).cast(WIDE))
+    product = F.coalesce(F.try_multiply(price, qty).try_cast(WIDE), F.lit(LARGEST).cast(WIDE))
+    sub, sub_bad = L.amount(["subtotal", "price_total"], product)
     sku = F.when(from_orders, L.text(["variation_id", "item_identifier", "barcode"], "")).otherwise(
         L.text(["variation_id", "item_identifier"], ""))
     bad = ~F.coalesce(e["obj"], F.lit(False)) | qty_bad | price_bad | sub_bad

@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 from orderlake.functions import html as H
 from orderlake.functions.text import display_amount
 from orderlake.operators.pages import url_flags
+from orderlake.session import run_dir
+from orderlake.sources.tables import materialize
 
 EVIDENCE = T.StructType([
     T.StructField("capture_id", T.LongType()),
@@ -85,7 +87,8 @@ def learn_list_profiles(captures: DataFrame, orders: DataFrame, placeholders: Da
     """Learned profile rows (``platform, field, priority, selector,
     id_attribute, support, learned``); fields without evidence keep their
     placeholder rows with ``learned`` false."""
-    ev = page_evidence(captures).cache()
+    spark = captures.sparkSession
+    ev = materialize(spark, page_evidence(captures), f"{run_dir(spark, 'page_evidence')}/rows")
     known = orders.select(F.col("id").alias("_oid"), F.col("total_amount").alias("_total")).dropDuplicates(["_oid"])
     hits = ev.join(known, ev["text"] == known["_oid"], "inner")
 

@@ -59,7 +59,7 @@ def run_detail_ingest(spark: SparkSession, captures: DataFrame, payloads: DataFr
     tables = keyed(tables)
     resolved = materialize(spark, pages.resolve_payloads(captures, payloads), f"{out}/resolved")
     archive(spark, captures, resolved, out)
-    docs = documents(detail_documents(captures, payloads, resolved))
+    docs = materialize(spark, documents(detail_documents(captures, payloads, resolved)), f"{out}/documents")
     decided = materialize(spark, load.decide(docs, tables["customers"], tables["orders"]), f"{out}/decided")
     res = load.load_orders(docs, tables, now_col(), decided=decided)
     written = {}
@@ -129,12 +129,6 @@ def append_list_orders(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schemas.LIST_ROWS).parquet(landing)
 
 
-def _list_writes(conformed: DataFrame) -> DataFrame:
-    seq = F.struct(F.lit(1).alias("p"), F.col("captured_at").alias("t"),
-                   (F.col("capture_id") * 1000 + F.col("row_pos")).cast("bigint").alias("c"))
-    return conformed.withColumn("_seq", seq)
-
-
 def ingest_order_lists(spark: SparkSession, root: str) -> DataFrame:
     """List pages to landed rows, conformed and merged into stored orders and
     customers; returns the rows landed by this run."""
@@ -146,7 +140,7 @@ def ingest_order_lists(spark: SparkSession, root: str) -> DataFrame:
     seed_landing(spark, rows, landing)
     listing.append_list_orders(batch, landing)
 
-    conformed = _list_writes(listing.conform_list_orders(batch, keep_rejects=True))
+    conformed = listing.conform_list_orders(batch, keep_rejects=True).withColumn("_seq", merge.write_order(F.col("row_pos")))
     conformed.filter(F.col("reason").isNotNull()).select(
         "capture_id", F.lit("orders").alias("table_name"), "id", "reason", F.col("_total_text").alias("total")
     ).write.mode("errorifexists").parquet(f"{out}/rejects")

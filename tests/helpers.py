@@ -6,6 +6,9 @@ import datetime as dt
 import json
 
 from orderlake import schemas
+from orderlake.operators.normalize import documents
+from orderlake.session import run_dir
+from orderlake.sources.tables import materialize
 
 T0 = dt.datetime(2024, 3, 10, 0, 0, 0)
 
@@ -45,3 +48,9 @@ FULL = {"status": 200, "order_header": {
     "orders": [
         {"item_id": 5, "name": "トマト", "amount": 2.5, "unit": "kg", "price": 800, "status": "dispatched"},
         {"id": "9", "amount": 0, "unit_price": "600", "barcode": "490", "status": "cancelled"}]}}
+
+
+def parsed(payloads):
+    """Parsed documents, written once as the jobs do."""
+    spark = payloads.sparkSession
+    return materialize(spark, documents(payloads), f"{run_dir(spark, 'parsed')}/rows")
