@@ -12,15 +12,15 @@ each task can have it. Shingles share cells there, and what they add on average
 is taken off. So at any size frequent shingles get their own weight, and rare
 ones one near the largest.
 
-Equal sets are one member of a bucket. Up to ``FEW`` members are compared in all
-pairs. In a larger bucket each is compared with the most typical member, the one
-that shares its bands with most others. Members of large buckets also meet in
-buckets of two bands, where the same holds: texts that only share a passage part
-there, and small families within a large bucket are compared in all pairs.
+Equal sets are one member of a bucket, and all pairs of a bucket are compared. A
+large bucket is dealt into parts, and each task compares two of them: it adds up
+what the texts share in matrix products and returns how many links each text has
+and one edge for it, not the pairs. A pair counts in the first band it shares, so
+once. Only pairs whose total weights rule the threshold out are passed over.
 
 Defined results for odd input: a text of one to four words is one shingle. Null
-texts and texts without words form no groups. Rows that repeat a ``doc_id`` have
-equal texts or are told apart by their sets; each gets its own row.
+texts and texts without words form no groups. Texts are told apart by their sets,
+so rows may repeat a ``doc_id`` or have none; each gets its own row.
 """
 
 from __future__ import annotations
@@ -44,8 +44,9 @@ BANDS, DRAWS = 9, 4  # draws in a band
 CELLS = 1 << 20  # of the table of document counts
 BLOCK = 1 << 14  # cells in a row
 RARITY = 0.25  # how much more a shingle of one document weighs than one of all
-FEW = 32
-SALTS = 16
+PART = 512  # texts of a large bucket in a part
+PART_SHINGLES = 1 << 18
+WIDE = 2048  # columns of a matrix of shingles
 
 U = np.uint64
 
@@ -163,9 +164,20 @@ class Sampler:
         return out
 
 
+def _digests(shingles: Shingles) -> np.ndarray:
+    """16 bytes for each text's set; None for texts without words."""
+    sizes = np.diff(shingles.ends, prepend=0)
+    full, starts = sizes > 0, (shingles.ends - sizes)[sizes > 0]
+    one = _mix(shingles.ids * U(31) + shingles.counts.astype(U))
+    digest = np.column_stack([np.add.reduceat(x, starts) if len(starts) else x for x in (one, _mix(one + U(1)))]).tobytes()
+    sets = np.full(len(sizes), None, object)
+    sets[full] = [digest[i : i + 16] for i in range(0, len(digest), 16)]
+    return sets
+
+
 def sketches(docs: DataFrame, weight: np.ndarray) -> DataFrame:
-    """``(doc_id, set, bands)``: a digest of each text's set and of each band's
-    draws; null for texts without words."""
+    """``(doc_id, set, size, bands)``: a digest of each text's set, its number of
+    shingles and a digest of each band's draws; null for texts without words."""
 
     def run(batches):
         sampler = Sampler(weight)
@@ -173,75 +185,149 @@ def sketches(docs: DataFrame, weight: np.ndarray) -> DataFrame:
             for at, part in chunks(batch.column(1)):
                 with np.errstate(over="ignore"):
                     shingles = Shingles(part)
-                    full = np.diff(shingles.ends, prepend=0) > 0
+                    sizes = np.diff(shingles.ends, prepend=0)
                     draws = sampler(shingles).reshape(-1, BANDS, DRAWS)
                     bands = reduce(lambda a, i: _mix(a * U(0x9E3779B97F4A7C15) + draws[:, :, i]), range(DRAWS), np.arange(BANDS, dtype=U)[None])
-                    one = _mix(shingles.ids * U(31) + shingles.counts.astype(U))
-                    starts = (shingles.ends - np.diff(shingles.ends, prepend=0))[full]
-                    sums = [np.add.reduceat(x, starts) if len(starts) else x for x in (one, _mix(one + U(1)))]
-                digest = np.column_stack(sums).tobytes()
-                sets, lists = np.full(len(part), None, object), np.full(len(part), None, object)
-                sets[full] = [digest[i : i + 16] for i in range(0, len(digest), 16)]
-                for i, own in zip(np.flatnonzero(full), bands.view(np.int64).reshape(-1, BANDS)):
+                    sets = _digests(shingles)
+                lists = np.full(len(part), None, object)
+                for i, own in zip(np.flatnonzero(sizes), bands.view(np.int64).reshape(-1, BANDS)):
                     lists[i] = own
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(part)), pa.array(sets, pa.binary()),
-                                                  pa.array(lists, pa.list_(pa.int64()))], names=["doc_id", "set", "bands"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(part)), pa.array(sets, pa.binary()), pa.array(sizes, pa.int64()),
+                                                  pa.array(lists, pa.list_(pa.int64()))], names=["doc_id", "set", "size", "bands"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, set binary, bands array<bigint>")
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, set binary, size bigint, bands array<bigint>")
 
 
-class _Compare(Group):
-    """Compares texts with the heads of their group."""
+def _with_sets(texts: DataFrame) -> DataFrame:
+    """``(set, text)`` of a table of texts."""
 
-    def __init__(self, weight: np.ndarray, threshold: float):
-        self.weight, self.threshold, self.own = weight, threshold, {}
+    def run(batches):
+        for batch in batches:
+            for _, part in chunks(batch.column(0)):
+                with np.errstate(over="ignore"):
+                    sets = _digests(Shingles(part))
+                yield pa.RecordBatch.from_arrays([pa.array(sets, pa.binary()), part], names=["set", "text"])
+
+    return texts.select("text").mapInArrow(run, "set binary, text string")
 
-    def _sets(self, rows):
+
+class _Part:
+    """Texts of a bucket. A shingle that comes n times is n features, so that what
+    two texts share is the weight of their common features."""
+
+    def __init__(self, rows: pa.Table, weight: np.ndarray):
+        self.ids = rows["id"].to_numpy()
+        self.bands = rows["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+        features, weights, owners = [], [], []
         for at, part in chunks(rows["text"].combine_chunks()):
             with np.errstate(over="ignore"):
                 s = Shingles(part)
-            w = s.counts * self.weight[(s.ids % U(CELLS)).astype(np.int64)].astype(float)
-            for i, (a, b) in enumerate(zip([0, *s.ends], s.ends), at):
-                yield i, s.ids[a:b], w[a:b]
+                nth = np.arange(s.counts.sum()) - np.repeat(np.cumsum(s.counts) - s.counts, s.counts)
+                features.append(np.repeat(s.ids, s.counts) * U(0x9E3779B97F4A7C15) + nth.astype(U))
+            weights.append(np.repeat(weight[(s.ids % U(CELLS)).astype(np.int64)], s.counts).astype(float))
+            owners.append(np.repeat(np.repeat(np.arange(at, at + len(part)), np.diff(s.ends, prepend=0)), s.counts))
+        self.features, self.weights, self.owners = (np.concatenate(x) for x in (features, weights, owners))
+        self.total = np.bincount(self.owners, self.weights, len(self.ids))
+
+    def columns(self, common: np.ndarray, texts: np.ndarray):
+        """Owner, column and weight of the features in ``common``, by column."""
+        at = np.minimum(np.searchsorted(common, self.features), len(common) - 1)
+        held = np.flatnonzero((common[at] == self.features) & texts[self.owners])
+        held = held[np.argsort(at[held], kind="stable")]
+        return self.owners[held], at[held], self.weights[held]
+
+
+def _shared(a: _Part, b: _Part, pairs: np.ndarray) -> np.ndarray:
+    """The weight that texts of ``a`` and ``b`` share, for ``pairs`` at least."""
+    out = np.zeros(pairs.shape)
+    if a is b:
+        features, held = np.unique(a.features, return_counts=True)
+        common = features[held > 1]
+    else:
+        common = np.intersect1d(a.features, b.features)
+    if not len(common):
+        return out
+    sides = a.columns(common, pairs.any(1)), b.columns(common, pairs.any(0))
+    for start in range(0, len(common), WIDE):
+        x, y = (np.zeros((n, min(WIDE, len(common) - start))) for n in pairs.shape)
+        for matrix, (owner, column, weight), weighted in ((x, sides[0], True), (y, sides[1], False)):
+            i, j = np.searchsorted(column, [start, start + WIDE])
+            matrix[owner[i:j], column[i:j] - start] = weight[i:j] if weighted else 1
+        out += x @ y.T
+    return out
+
+
+def _linked(a: _Part, b: _Part, links: np.ndarray) -> pa.Table:
+    """``(id, other, links)``: how many links each text has, and an edge; the edges
+    connect what the links connect."""
+    left, right = np.flatnonzero(links.any(1)), np.flatnonzero(links.any(0))
+    right = right[np.argsort(b.ids[right])]
+    links = links[np.ix_(left, right)]
+    label = np.arange(len(right))
+    while len(right):
+        least = np.where(links, label, len(right)).min(1)
+        new = np.where(links, least[:, None], len(right)).min(0)
+        if (new == label).all():
+            break
+        label = new
+    ids = b.ids[right]
+    others = np.concatenate([ids[least], ids[label]]) if len(right) else ids
+    return pa.table({"id": np.concatenate([a.ids[left], ids]), "other": others, "links": np.concatenate([links.sum(1), links.sum(0)])})
+
+
+class _Compare(Group):
+    """Compares the texts of two parts of a bucket, or all of one part."""
+
+    def __init__(self, weight: np.ndarray, threshold: float):
+        self.weight, self.threshold, self.first, self.part = weight, threshold, [], None
 
     def head(self, rows):
-        ids = rows["a"].to_pylist()
-        self.own.update({ids[i]: (shingles, w) for i, shingles, w in self._sets(rows)})
+        self.first.append(rows)
+
+    def _heads(self) -> _Part:
+        if self.part is None:
+            self.part = _Part(pa.concat_tables(self.first), self.weight)
+        return self.part
+
+    def _compare(self, a: _Part, b: _Part) -> pa.Table:
+        band = self.first[0]["band"][0].as_py()
+        pairs = np.minimum.outer(a.total, b.total) >= self.threshold * np.maximum.outer(a.total, b.total) * (1 - 1e-9)
+        if a is b:
+            pairs &= a.ids[:, None] < b.ids
+        for k in range(band):  # compared there
+            pairs &= a.bands[:, k, None] != b.bands[:, k]
+        if pairs.any():
+            both = _shared(a, b, pairs)
+            pairs &= both >= self.threshold * (np.add.outer(a.total, b.total) - both) * (1 - 1e-9)
+        return _linked(a, b, pairs)
 
     def rows(self, rows):
-        heads, members, good = rows["a"].to_pylist(), rows["b"].to_pylist(), []
-        for i, shingles, w in self._sets(rows):
-            other, v = self.own[heads[i]]
-            at = np.minimum(np.searchsorted(other, shingles), len(other) - 1)
-            both = np.minimum(w, v[at])[other[at] == shingles].sum()
-            if both >= self.threshold * (w.sum() + v.sum() - both) * (1 - 1e-9):
-                good.append(i)
-        return pa.table({"a": pa.array([heads[i] for i in good], pa.int64()), "b": pa.array([members[i] for i in good], pa.int64())})
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, weight: np.ndarray, threshold: float) -> DataFrame:
-    """Those of ``pairs(a, b, salt)`` that are similar enough."""
-    ends = [F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y")]
-    pairs = store(pairs.groupBy(*ends).agg(F.max(F.struct("salt", "a", "b")).alias("p")).select("p.*"), "near_pairs")
-    both = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    needed = store(texts.join(both.hint("shuffle_hash"), "id"), "near_texts")
-    key = F.xxhash64("a", "salt").alias("key")
-    heads = pairs.select("a", "salt").distinct().join(needed.withColumnRenamed("id", "a"), "a").select(key, "a", "text")
-    members = pairs.join(needed.withColumnRenamed("id", "b"), "b").select(key, "a", "b", "text")
-    return store(stream_groups(heads, members, "key", lambda: _Compare(weight, threshold), "a bigint, b bigint"), "near_links")
-
-
-def _candidates(members: DataFrame) -> DataFrame:
-    """``(a, b, salt)``: all pairs of the buckets of up to ``FEW`` members, and in
-    larger ones each member with the most typical one."""
-    first = F.max(F.struct("typical", F.xxhash64("id").alias("mixed"), F.col("id").alias("id")))["id"]
-    buckets = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("held"), first.alias("a")).filter("held > 1")
-    rows = members.join(buckets, "bucket")
-    few = rows.filter(F.col("held") <= FEW).groupBy("bucket").agg(F.collect_list("id").alias("ids"))
-    pairs = few.select("ids", F.explode("ids").alias("a")).select("a", F.explode("ids").alias("b")).filter("a < b")
-    salt = F.pmod(F.xxhash64("b"), F.lit(SALTS)).cast("int")
-    return pairs.withColumn("salt", F.lit(0)).unionByName(
-        rows.filter(F.col("held") > FEW).select("a", F.col("id").alias("b"), salt.alias("salt")).filter("a <> b"))
+        return self._compare(self._heads(), _Part(rows, self.weight)) if self.first else None
+
+    def end(self):
+        return self._compare(self._heads(), self._heads()) if self.first and self.first[0]["alone"][0].as_py() else None
+
+
+def _links(sets: DataFrame, docs: DataFrame, weight: np.ndarray, threshold: float) -> DataFrame:
+    """``(id, other, links)`` from all pairs of ``sets`` that share a band."""
+    bands = store(sets.select("id", "size", F.posexplode("bands").alias("band", "value")).select(
+        "id", "size", "band", F.xxhash64("band", "value").alias("bucket")), "near_buckets")
+    same = [F.bit_xor(F.xxhash64("id", F.lit(i))).alias(f"same{i}") for i in range(2)]
+    # Of buckets with the same texts only the first has pairs that are new.
+    buckets = bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("shingles"), F.min("band").alias("band"), *same).filter(
+        "n > 1").groupBy("n", "same0", "same1").agg(F.min(F.struct("band", "bucket", "shingles")).alias("b")).select(
+        "b.bucket", "b.band", F.least("n", F.ceil(F.greatest(F.col("n") / PART, F.col("b.shingles") / PART_SHINGLES))).alias("parts"))
+    dealt = bands.select("id", "bucket").join(buckets, "bucket").withColumn("own", F.pmod(F.xxhash64("id", F.lit("part")), "parts")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
+    dealt = store(dealt.select("id", "band", "own", "other", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("key")), "near_parts")
+
+    wanted = sets.join(dealt.select("id").distinct(), "id", "left_semi").select("id", "set", "doc_id", "bands")
+    holders = wanted.select(F.col("doc_id").alias("holder")).distinct().hint("shuffle_hash")
+    held = docs.join(holders, F.col("doc_id").cast("bigint").eqNullSafe(F.col("holder")), "left_semi")
+    texts = store(_with_sets(held).dropDuplicates(["set"]).join(wanted, "set").select("id", "text", "bands"), "near_texts")
+    heads = dealt.filter("own <= other").select("key", "id", "band", (F.col("own") == F.col("other")).alias("alone")).join(texts, "id")
+    rows = dealt.filter("own > other").select("key", "id").join(texts, "id")
+    return store(stream_groups(heads, rows, "key", lambda: _Compare(weight, threshold), "id bigint, other bigint, links bigint"), "near_links")
 
 
 def near_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -249,30 +335,21 @@ def near_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     ``doc_id`` of its group, and how many other texts it was found similar to."""
     weight = weights(docs)
     drawn = store(sketches(docs, weight), "near_sketches")
-    sets = store(drawn.filter("set is not null").groupBy("set").agg(F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands")), "near_sets")
-    texts = docs.select(F.col("doc_id").alias("id"), "text").filter("id is not null")
-
-    bands = store(sets.filter("id is not null").select("id", F.posexplode("bands").alias("band", "value")).select(
-        "id", "band", F.xxhash64("band", "value").alias("bucket")), "near_buckets")
-    sizes = bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    shared = bands.join(sizes, "bucket")
-    # Members of large buckets meet again in buckets of two bands.
-    typical = shared.groupBy("id").agg(F.sum("n").alias("typical"), F.collect_list(F.when(F.col("n") > FEW, F.struct("band", "bucket"))).alias("large"))
-    members = store(shared.join(typical, "id").select("id", "band", "bucket", "n", "typical", "large"), "near_members")
-    twice = members.filter(F.col("n") > FEW).select("id", "typical", "band", F.col("bucket").alias("one"), F.explode("large").alias("two")).filter(
-        "band < two.band").select("id", "typical", F.xxhash64("one", "two.bucket").alias("bucket"))
-    edges = _verified(_candidates(members).unionByName(_candidates(twice)), texts, weight, threshold)
-
-    ends = edges.select(F.col("a").alias("id")).unionByName(edges.select(F.col("b").alias("id")))
-    degree = ends.groupBy("id").agg(F.count(F.lit(1)).alias("links"))
-    groups = components(degree.select("id"), edges).join(degree.withColumnRenamed("id", "v"), "v").select(
-        F.col("v").alias("id"), F.col("l").alias("group_id"), "links")
-    member = store(sets.select("set", "id").join(groups, "id", "left").select(
-        "set", F.coalesce("group_id", "id").alias("group_id"), F.coalesce("links", F.lit(0)).alias("links")), "near_members")
-    out = drawn.select("doc_id", "set").join(member, "set", "left").select(
-        "doc_id", F.coalesce("group_id", "doc_id").alias("group_id"), F.coalesce("links", F.lit(0)).alias("links"))
-    sizes = out.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return out.join(sizes, "group_id", "left").select("doc_id", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size"), "links")
+    sets = store(drawn.filter("set is not null").groupBy("set").agg(
+        F.min("doc_id").alias("doc_id"), F.any_value("size").alias("size"), F.any_value("bands").alias("bands")).withColumn("id", F.xxhash64("set")), "near_sets")
+    links = _links(sets, docs, weight, threshold)
+    near = store(links.groupBy("id").agg(F.sum("links").alias("links"), F.min("other").alias("least"), F.collect_set("other").alias("others")), "near_degrees")
+    degree = near.select("id", "links")
+    # What a text has edges to is tied to the least of it: about one edge for each text.
+    edges = near.select(F.col("id").alias("a"), F.col("least").alias("b")).unionByName(
+        near.select(F.explode("others").alias("a"), F.col("least").alias("b"))).filter("a <> b").distinct()
+    groups = components(degree.select("id"), edges).join(degree.withColumnRenamed("id", "v"), "v").select(F.col("v").alias("id"), "l", "links")
+    member = sets.select("set", "id").join(groups, "id", "left").select(
+        "set", F.coalesce("l", "id").alias("group"), F.coalesce("links", F.lit(0)).alias("links"))
+    out = store(drawn.select("doc_id", "set").join(member, "set", "left").select("doc_id", "group", F.coalesce("links", F.lit(0)).alias("links")), "near_members")
+    sizes = out.groupBy("group").agg(F.min("doc_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
+    return out.join(sizes.filter("group is not null"), "group", "left").select(
+        "doc_id", F.coalesce("group_id", "doc_id").alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"), "links")
 
 
 def report(spark: SparkSession, root: str) -> DataFrame:

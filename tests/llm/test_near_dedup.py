@@ -68,6 +68,22 @@ def test_groups_are_components_of_similar_texts(spark):
     assert all(r.group_size == sizes[r.group_id] for r in got.values()) and max(sizes.values()) >= 120
 
 
+def test_all_pairs_of_a_large_bucket_count(spark, monkeypatch):
+    rng = random.Random(10)
+    passage = made_up(rng, 400)
+    texts = []
+    for _ in range(30):  # families in one bucket, alike in a passage only
+        own = made_up(rng, 250)
+        texts += [" ".join(passage + edited(rng, own, 1)) for _ in range(5)]
+    hot = made_up(rng, 300)
+    texts += [" ".join(edited(rng, hot, 1)) for _ in range(90)]
+    monkeypatch.setattr(near_dedup, "PART", 40)
+    got = {r.doc_id: r for r in near_dedup.near_groups(docs(spark, texts)).collect()}
+    assert [got[i].links for i in range(150)] == [4] * 150
+    assert [got[i].group_id for i in range(150)] == [i - i % 5 for i in range(150)]
+    assert [(got[i].group_id, got[i].group_size, got[i].links) for i in range(150, 240)] == [(150, 90, 89)] * 90
+
+
 def test_shingles_are_those_of_the_words():
     texts = ["One two, three four five SIX", "one two three", "", None, "a b c d e f a b c d e", "  é ü  "]
     with np.errstate(over="ignore"):
@@ -93,3 +109,12 @@ def test_odd_tables(spark):
     assert near_dedup.near_groups(docs(spark, [])).collect() == []
     got = near_dedup.near_groups(docs(spark, ["a b c d e f", "A b c d e, f", None, "", "a b c d e f"], ids=[4, 2, 9, None, 4])).collect()
     assert sorted((r.doc_id or -1, r.group_id or -1, r.group_size) for r in got) == [(-1, -1, 1), (2, 2, 3), (4, 2, 3), (4, 2, 3), (9, 9, 1)]
+
+
+def test_rows_without_or_with_repeated_ids(spark):
+    rng = random.Random(11)
+    one, two = made_up(rng, 200), made_up(rng, 200)
+    texts = [" ".join(t) for t in (one, edited(rng, one, 1), two, edited(rng, two, 1), one)]
+    got = near_dedup.near_groups(docs(spark, texts, ids=[1, None, 1, 5, 1])).collect()
+    assert sorted((r.doc_id or 0, r.group_id, r.group_size, r.links) for r in got) == [
+        (0, 1, 3, 1), (1, 1, 2, 1), (1, 1, 3, 1), (1, 1, 3, 1), (5, 1, 2, 1)]
