@@ -23,12 +23,14 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.llm.chunks import chunks
 from orderlake.llm.lexicon import Lexicon, Runs, encode_by_words
 from orderlake.llm.tables import read
 
 # Unicode white space. The regex module's \s has a few control characters more.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
+SLICE = 1 << 20  # bytes of text that are worked on at once
 NO_RANK = np.iinfo(np.int32).max
 
 
@@ -159,8 +161,9 @@ def encode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
         bpe = ByteBpe(tokenizer_json)
         lexicon = Lexicon(bpe.encode)
         for batch in batches:
-            for rows, parts in bpe.parts(batch.column(1).fill_null("")):
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), lexicon.ids(parts)], names=["doc_id", "ids"])
+            for at, texts in chunks(batch.column(1).fill_null(""), SLICE):
+                for rows, parts in bpe.parts(texts):
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at + rows)), lexicon.ids(parts)], names=["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, ids array<int>")
 
@@ -171,9 +174,9 @@ def decode(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     def run(batches):
         bpe = ByteBpe(tokenizer_json)
         for batch in batches:
-            ids = batch.column(1)
-            texts = bpe.decode(ids.flatten().to_numpy(), np.cumsum(ids.value_lengths().to_numpy()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
+            for at, ids in chunks(batch.column(1), SLICE // 4):
+                texts = bpe.decode(ids.flatten().to_numpy(), np.cumsum(ids.value_lengths().to_numpy()))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(ids)), ids, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids array<int>, text string")
 

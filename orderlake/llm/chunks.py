@@ -1,4 +1,4 @@
-"""Cut an Arrow array of texts into slices that numpy works through in little memory."""
+"""Cut an Arrow array of texts or lists into slices that numpy works through in little memory."""
 
 from __future__ import annotations
 
@@ -12,12 +12,14 @@ BYTES = 1 << 19
 ROWS = 60_000
 
 
-def chunks(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """Slices of about ``BYTES`` bytes, or of one longer text, with their places."""
-    upto = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
+def chunks(values: pa.Array, size: int = BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """Slices of about ``size`` bytes or list items, or of one longer value, with
+    their places."""
+    length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    upto = np.cumsum(length(values).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
     at = 0
-    while at < len(texts):
-        end = int(np.searchsorted(upto, (upto[at - 1] if at else 0) + BYTES)) + 1
-        end = min(end, len(texts), at + ROWS)
-        yield at, texts.slice(at, end - at)
+    while at < len(values):
+        end = int(np.searchsorted(upto, (upto[at - 1] if at else 0) + size)) + 1
+        end = min(end, len(values), at + ROWS)
+        yield at, values.slice(at, end - at)
         at = end

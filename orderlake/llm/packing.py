@@ -33,7 +33,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderlake.llm.byte_bpe import SPACE, byte_letters
+from orderlake.llm.byte_bpe import SLICE, SPACE, byte_letters
+from orderlake.llm.chunks import chunks
 from orderlake.llm.lexicon import Lexicon, Runs, encode_by_words
 from orderlake.llm.tables import read
 
@@ -161,13 +162,14 @@ def pack(docs: DataFrame, tokenizer_json: str, window: int = WINDOW, closing_id:
         lexicon, packer = Lexicon(WordIds(tokenizer_json).encode), Packer(window)
         last, done = np.array([closing_id], "<u4").tobytes(), TaskContext.get().partitionId() << 40
         for batch in batches:
-            texts = lexicon.ids(pc.ascii_split_whitespace(batch.column(1).fill_null("")))
-            flat, ends, full = texts.flatten().to_numpy().tobytes(), texts.offsets.to_numpy().tolist(), []
-            for doc_id, a, b in zip(batch.column(0).to_pylist(), ends, ends[1:]):
-                full += packer.add(doc_id, flat[4 * a : 4 * b] + last)
-            if full:
-                yield _table(full, done)
-                done += len(full)
+            for at, part in chunks(batch.column(1).fill_null(""), SLICE):
+                texts = lexicon.ids(pc.ascii_split_whitespace(part))
+                flat, ends, full = texts.flatten().to_numpy().tobytes(), texts.offsets.to_numpy().tolist(), []
+                for doc_id, a, b in zip(batch.column(0).slice(at, len(part)).to_pylist(), ends, ends[1:]):
+                    full += packer.add(doc_id, flat[4 * a : 4 * b] + last)
+                if full:
+                    yield _table(full, done)
+                    done += len(full)
         if full := list(packer.close()):
             yield _table(full, done)
 
