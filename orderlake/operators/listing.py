@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake import schemas
 from orderlake.functions.text import display_amount, strip_spaces
-from orderlake.sources.tables import append_rows
+from orderlake.sources.tables import write_snapshot
 
 UNAVAILABLE = "取得不可"  # what a list page shows when a value is missing
 _LIST_DATE = r"^[0-9]{4}([-/])[0-9]{2}\1[0-9]{2}( [0-9]{2}:[0-9]{2}(:[0-9]{2})?)?$"
@@ -28,15 +28,22 @@ def landed_rows(rows: DataFrame, pages: DataFrame) -> DataFrame:
         "captured_at", "capture_id", "row_pos")
 
 
-def append_list_orders(batch: DataFrame, landing_path: str) -> bool:
-    """Append ``batch`` to the landing table at ``landing_path`` without key
-    or de-duplication. An empty batch writes nothing. Returns whether rows
-    were written."""
+def append_list_orders(batch: DataFrame, landing: list[str], folder: str) -> list[str]:
+    """Append ``batch`` to the landing table, without key or de-duplication.
+
+    The table is a list of folders, ``landing``. The batch becomes a new one,
+    ``folder``, and existing files stay as they are. Returns the table's folders;
+    an empty batch writes nothing."""
     out = batch.select(*schemas.LIST_ROW_COLUMNS)
     if out.isEmpty():
-        return False
-    append_rows(out, landing_path)
-    return True
+        return landing
+    write_snapshot(out, folder)
+    return [*landing, folder]
+
+
+def read_landing(spark: SparkSession, landing: list[str]) -> DataFrame:
+    """Every landed row, repeats included."""
+    return spark.read.schema(schemas.LIST_ROWS).parquet(*landing)
 
 
 def conform_list_orders(rows: DataFrame, keep_rejects: bool = False) -> DataFrame:

@@ -29,6 +29,32 @@ def check_keys(customers: DataFrame, orders: DataFrame, items: DataFrame) -> Dat
             .unionByName(missing_order).distinct())
 
 
+def table_drift(tables: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Rows that differ between two versions of keyed tables.
+
+    ``tables`` maps a name to its old and new rows. An id is 'added', 'lost' or
+    'changed'; a column has changed when no old row of the id holds the new
+    value. NULL equals NULL, and audit times are not compared. Rows are told
+    apart by a digest first, so only ids that differ bring their values along.
+    """
+    parts = []
+    for name, (old, new) in tables.items():
+        columns = [c for c in new.columns if c not in ("id", "created_at", "updated_at")]
+        digest = F.sha2(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in columns])), 256).alias("digest")
+        thin = lambda df, side: df.select("id", digest, F.lit(side).alias("side"))
+        differ = thin(old, 0).unionByName(thin(new, 1)).groupBy("id", "digest").agg(
+            F.min("side").alias("first"), F.max("side").alias("last")).filter("first = last").select("id").distinct()
+        both = old.select("id", *columns, F.lit(0).alias("side")).unionByName(new.select("id", *columns, F.lit(1).alias("side"))).join(differ, "id", "left_semi")
+        # Values stand in arrays of one, so that NULL counts as a value.
+        values = lambda c, side: F.collect_set(F.when(F.col("side") == side, F.array(F.col(c)))).alias(f"{c}_{side}")
+        found = both.groupBy("id").agg(F.min("side").alias("first"), F.max("side").alias("last"), *[values(c, side) for c in columns for side in (0, 1)])
+        changed = F.array_compact(F.array(*[F.when(F.size(F.array_except(f"{c}_1", f"{c}_0")) > 0, F.lit(c)) for c in columns]))
+        state = F.when(F.col("first") == 1, "added").when(F.col("last") == 0, "lost").when(F.size("changed") > 0, "changed")
+        parts.append(found.withColumn("changed", changed).select(
+            F.lit(name).alias("table_name"), "id", state.alias("state"), F.when(state == "changed", F.col("changed")).alias("changed_columns")).filter("state IS NOT NULL"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def requests_for(requests: DataFrame, table: str) -> DataFrame:
     """Requests naming ``table`` (compared without regard to case)."""
     return requests.filter(F.lower(F.col("target_table")) == table)

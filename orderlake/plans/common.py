@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.normalize import documents
-from orderlake.sources.tables import lit_ts, materialize, read_table, store_tables
+from orderlake.sources.tables import REQUIRED, lit_ts, materialize, read_stored, read_table, store_tables
 from orderlake.session import configure, run_dir
 
 # Fixed clock and reference date, so every run of a query gives the same rows.
@@ -20,7 +20,7 @@ def now_col():
 
 def inputs(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     configure(spark)
-    return [read_table(spark, root, n) for n in names]
+    return [(read_stored if n in REQUIRED else read_table)(spark, root, n) for n in names]
 
 
 def stored(spark: SparkSession, root: str) -> dict[str, DataFrame]:

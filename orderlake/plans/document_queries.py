@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderlake.functions import jsonval as J
 from orderlake.operators import constraints, load, merge, normalize, reports, tenancy
 from orderlake.plans.common import inputs, now_col, parsed_documents, stored
+from orderlake.plans.jobs import save_documents
 from orderlake.session import run_dir
 from orderlake.sources.tables import materialize, once_per_capture, write_snapshot
 
@@ -65,13 +66,8 @@ def _load(spark: SparkSession, root: str) -> load.LoadResult:
 def load_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Outcome of each document; writes the rejects and the three new tables
     under ``out``, by default a new run folder."""
-    out, tables = out or run_dir(spark, "load_orders"), stored(spark, root)
     docs = parsed_documents(spark, root, reuse=True)
-    decided = materialize(spark, load.decide(docs, tables["customers"], tables["orders"]), f"{out}/decided")
-    r = load.load_orders(docs, tables, now_col(), decided=decided)
-    for name in ("rejects", "customers", "orders", "order_items"):
-        write_snapshot(getattr(r, name), f"{out}/{name}")
-    return r.outcomes
+    return save_documents(spark, docs, stored(spark, root), out or run_dir(spark, "load_orders"))[1]
 
 
 def upsert_customers(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,8 @@ from orderlake import schemas
 from orderlake.operators import listing, load, maintenance, merge, pages, views
 from orderlake.operators.normalize import documents
 from orderlake.plans.common import AS_OF, inputs, now_col, stored
-from orderlake.sources.tables import empty_table, materialize, once_per_capture, write_snapshot
+from orderlake.sources.buckets import BucketTable, buckets_for
+from orderlake.sources.tables import empty_table, materialize, once_per_capture, table_path, write_snapshot
 from orderlake.session import run_dir
 
 DOC_COLUMNS = ["capture_id", "order_key", "payload", "platform", "user_id", "job_id", "captured_at"]
@@ -46,31 +47,51 @@ def archive(spark: SparkSession, captures: DataFrame, resolved: DataFrame, out:
         F.when(F.col("payload").isNotNull(), F.lit("payload")).otherwise(F.lit("html")).alias("archived"))
 
 
-def keyed(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+TABLE_SCHEMAS = {"customers": schemas.CUSTOMERS, "orders": schemas.ORDERS, "order_items": schemas.ORDER_ITEMS}
+#: An order's items share a bucket.
+TABLE_KEYS = {"customers": "id", "orders": "id", "order_items": "order_id"}
+Tables = dict[str, DataFrame | BucketTable]
+
+
+def keyed(tables: Tables) -> Tables:
     """Stored tables with each id once: repeated ids fold to their most
     recently updated row before loading, so the written tables are keyed and
     a re-run on them with the same input changes only ``updated_at``."""
-    return {n: merge.one_row_per_id(t) for n, t in tables.items()}
+    return {n: t if isinstance(t, BucketTable) else merge.one_row_per_id(t) for n, t in tables.items()}
 
 
-def run_detail_ingest(spark: SparkSession, captures: DataFrame, payloads: DataFrame,
-                      tables: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
-    """Resolve, archive, parse, load and report; every output is written under ``out``."""
-    tables = keyed(tables)
+def save_writes(name: str, table: DataFrame | BucketTable, writes: DataFrame, out: str, only_new: tuple[str, ...] = ()) -> BucketTable:
+    """Fold allowed ``writes`` into a stored table. A table in buckets rewrites
+    those that the writes touch; a plain snapshot becomes a new table in buckets
+    under ``out``."""
+    if isinstance(table, BucketTable):
+        merge.upsert(table, writes, now_col(), only_new)
+        return table
+    schema = TABLE_SCHEMAS[name]
+    rows = merge.merge_rows(table, writes, schema.names, now_col(), only_new)
+    return BucketTable(table.sparkSession, f"{out}/{name}", schema, TABLE_KEYS[name]).create(rows, buckets_for(table.count()))
+
+
+def save_documents(spark: SparkSession, docs: DataFrame, tables: Tables, out: str) -> tuple[dict[str, BucketTable], DataFrame]:
+    """Load parsed documents into the stored tables. Decisions, rejects and the
+    report are written under ``out``; returns the tables and each document's outcome."""
+    decided = materialize(spark, load.decide(docs, tables["customers"], tables["orders"]), f"{out}/decided")
+    writes = {"customers": load.customer_writes(decided), "orders": load.order_writes(decided),
+              "order_items": merge.stored_item_values(load.item_writes(decided))}
+    saved = {n: save_writes(n, tables[n], w, out) for n, w in writes.items()}
+    outcomes = load.outcomes(decided)
+    write_snapshot(load.rejects(decided), f"{out}/rejects")
+    write_snapshot(load.ingest_report(outcomes), f"{out}/report")
+    return saved, outcomes
+
+
+def run_detail_ingest(spark: SparkSession, captures: DataFrame, payloads: DataFrame, tables: Tables, out: str) -> dict[str, BucketTable]:
+    """Resolve, archive, parse, load and report; every output is written under
+    ``out``, except that stored tables in buckets are changed where they are."""
     resolved = materialize(spark, pages.resolve_payloads(captures, payloads), f"{out}/resolved")
     archive(spark, captures, resolved, out)
     docs = materialize(spark, documents(detail_documents(captures, payloads, resolved)), f"{out}/documents")
-    decided = materialize(spark, load.decide(docs, tables["customers"], tables["orders"]), f"{out}/decided")
-    res = load.load_orders(docs, tables, now_col(), decided=decided)
-    written = {}
-    for name, df in (("customers", res.customers), ("orders", res.orders), ("order_items", res.order_items)):
-        write_snapshot(df, f"{out}/{name}")
-        written[name] = spark.read.schema(getattr(schemas, {"customers": "CUSTOMERS", "orders": "ORDERS",
-                                                            "order_items": "ORDER_ITEMS"}[name])).parquet(f"{out}/{name}")
-    write_snapshot(res.rejects, f"{out}/rejects")
-    write_snapshot(load.ingest_report(res.outcomes), f"{out}/report")
-    written["outcomes"] = res.outcomes
-    return written
+    return save_documents(spark, docs, keyed(tables), out)[0]
 
 
 def ingest_order_details(spark: SparkSession, root: str) -> DataFrame:
@@ -78,17 +99,26 @@ def ingest_order_details(spark: SparkSession, root: str) -> DataFrame:
     new orders table."""
     c, p = inputs(spark, root, "captures", "payloads")
     out = run_dir(spark, "ingest_order_details")
-    return run_detail_ingest(spark, c, p, stored(spark, root), out)["orders"]
+    return run_detail_ingest(spark, c, p, stored(spark, root), out)["orders"].read()
 
 
-def rebuild_tables_from_raw(spark: SparkSession, root: str) -> DataFrame:
-    """All three tables rebuilt from every capture and body, as if loaded
-    one by one into empty tables; returns the rebuilt order_items."""
+def rebuilt_tables(spark: SparkSession, root: str) -> dict[str, BucketTable]:
+    """All three tables from every capture and body, as if loaded one by one into
+    empty tables."""
     c, p = inputs(spark, root, "captures", "payloads")
-    empty = {"customers": empty_table(spark, "store_customers"), "orders": empty_table(spark, "store_orders"),
-             "order_items": empty_table(spark, "store_order_items")}
-    out = run_dir(spark, "rebuild_tables_from_raw")
-    return run_detail_ingest(spark, c, p, empty, out)["order_items"]
+    empty = {n: empty_table(spark, f"store_{n}") for n in TABLE_SCHEMAS}
+    return run_detail_ingest(spark, c, p, empty, run_dir(spark, "rebuild_tables_from_raw"))
+
+
+def rebuild_tables_from_raw(spark: SparkSession, root: str) -> DataFrame:
+    """The order items of the rebuilt tables."""
+    return rebuilt_tables(spark, root)["order_items"].read()
+
+
+def rebuild_drift(spark: SparkSession, root: str) -> DataFrame:
+    """What the rebuilt tables would add to the stored ones, lose or change."""
+    old = stored(spark, root)
+    return maintenance.table_drift({n: (old[n], t.read()) for n, t in rebuilt_tables(spark, root).items()})
 
 
 def archive_captures(spark: SparkSession, root: str) -> DataFrame:
@@ -112,56 +142,51 @@ def list_batch(spark: SparkSession, captures: DataFrame, profiles: DataFrame, ma
     return listing.landed_rows(rows, list_pages)
 
 
-def seed_landing(spark: SparkSession, existing: DataFrame, landing: str) -> None:
-    """Start a landing table at ``landing`` holding the rows landed so far."""
-    existing.select(*schemas.LIST_ROW_COLUMNS).write.mode("errorifexists").parquet(landing)
-
-
 def append_list_orders(spark: SparkSession, root: str) -> DataFrame:
     """Land list rows extracted from captured list pages; returns the landing
-    table after the append."""
-    c, prof, rows = inputs(spark, root, "captures", "list_profiles", "list_rows")
-    out = run_dir(spark, "append_list_orders")
-    batch = materialize(spark, list_batch(spark, c, prof), f"{out}/batch")
-    landing = f"{out}/landing"
-    seed_landing(spark, rows, landing)
-    listing.append_list_orders(batch, landing)
-    return spark.read.schema(schemas.LIST_ROWS).parquet(landing)
+    table after the append. Only the new rows are written."""
+    c, prof = inputs(spark, root, "captures", "list_profiles")
+    landed = listing.append_list_orders(list_batch(spark, c, prof), [table_path(root, "list_rows")], f"{run_dir(spark, 'append_list_orders')}/landed")
+    return listing.read_landing(spark, landed)
 
 
-def ingest_order_lists(spark: SparkSession, root: str) -> DataFrame:
-    """List pages to landed rows, conformed and merged into stored orders and
-    customers; returns the rows landed by this run."""
-    c, prof, rows = inputs(spark, root, "captures", "list_profiles", "list_rows")
-    t = stored(spark, root)
-    out = run_dir(spark, "ingest_order_lists")
-    batch = materialize(spark, list_batch(spark, c, prof), f"{out}/batch")
-    landing = f"{out}/landing"
-    seed_landing(spark, rows, landing)
-    listing.append_list_orders(batch, landing)
+#: What list pages don't show: an order stored before keeps its own.
+NOT_ON_LISTS = ("order_date", "status", "payment_method", "shipping_fee", "tax")
 
+
+def merge_list_rows(spark: SparkSession, batch: DataFrame, tables: Tables, out: str) -> dict[str, BucketTable]:
+    """Conform extracted list rows and fold them into stored customers and
+    orders; rows without a readable total are set aside."""
+    tables = keyed(tables)
     conformed = listing.conform_list_orders(batch, keep_rejects=True).withColumn("_seq", merge.write_order(F.col("row_pos")))
     conformed.filter(F.col("reason").isNotNull()).select(
         "capture_id", F.lit("orders").alias("table_name"), "id", "reason", F.col("_total_text").alias("total")
     ).write.mode("errorifexists").parquet(f"{out}/rejects")
     good = conformed.filter(F.col("reason").isNull())
-
-    cust = good.filter(F.col("customer_id").isNotNull()).select(
+    good = merge.authorize_sequence(good, merge.owners(good, tables["customers"], "customer_id"), "customer_id").withColumnRenamed("allowed", "_saved")
+    good = merge.authorize_sequence(good, merge.owners(good, tables["orders"]))
+    good = materialize(spark, good, f"{out}/decided")
+    none = F.lit(None).cast("string")
+    customers = good.filter("_saved").select(
         F.col("customer_id").alias("id"), F.col("customer_name").alias("name"),
-        *[F.lit(None).cast("string").alias(x) for x in ("email", "phone", "postal_code", "address")],
-        "platform", "user_id", "capture_id", "row_pos", "_seq")
-    cust = merge.authorize_sequence(cust, t["customers"], key="id")
-    saved = cust.filter("allowed").select(F.col("capture_id").alias("_c"), F.col("row_pos").alias("_r"),
-                                         F.col("id").alias("_saved_customer"))
-    orders = good.join(saved, (good["capture_id"] == saved["_c"]) & (good["row_pos"] == saved["_r"]), "left").select(
-        "id", "order_number", "platform", F.col("_saved_customer").alias("customer_id"), "order_date",
-        F.coalesce(F.col("status"), F.lit("未処理")).alias("status"), "total_amount",
-        F.lit(None).cast("string").alias("payment_method"),
-        F.lit(0).cast(schemas.MONEY).alias("shipping_fee"), F.lit(0).cast(schemas.MONEY).alias("tax"),
-        "user_id", "job_id", "_seq")
-    orders = merge.authorize_sequence(orders, t["orders"], key="id")
-    write_snapshot(merge.upsert_customers(t["customers"], cust, now_col()), f"{out}/customers")
-    write_snapshot(merge.upsert_orders(t["orders"], orders, now_col()), f"{out}/orders")
+        *[none.alias(x) for x in ("email", "phone", "postal_code", "address")], "platform", "user_id", "_seq")
+    zero = F.lit(0).cast(schemas.MONEY)
+    orders = good.filter("allowed").select(
+        "id", "order_number", "platform", F.when(F.col("_saved"), F.col("customer_id")).alias("customer_id"), "order_date",
+        F.coalesce(F.col("status"), F.lit("未処理")).alias("status"), "total_amount", none.alias("payment_method"),
+        zero.alias("shipping_fee"), zero.alias("tax"), "user_id", "job_id", "_seq")
+    return {"customers": save_writes("customers", tables["customers"], customers, out),
+            "orders": save_writes("orders", tables["orders"], orders, out, NOT_ON_LISTS)}
+
+
+def ingest_order_lists(spark: SparkSession, root: str) -> DataFrame:
+    """List pages to landed rows, conformed and merged into stored orders and
+    customers; returns the rows landed by this run."""
+    c, prof = inputs(spark, root, "captures", "list_profiles")
+    out, t = run_dir(spark, "ingest_order_lists"), stored(spark, root)
+    batch = materialize(spark, list_batch(spark, c, prof), f"{out}/batch")
+    listing.append_list_orders(batch, [table_path(root, "list_rows")], f"{out}/landed")
+    merge_list_rows(spark, batch, {n: t[n] for n in ("customers", "orders")}, out)
     return batch.select(*schemas.LIST_ROW_COLUMNS)
 
 

@@ -9,10 +9,14 @@ from orderlake import schemas
 from orderlake.session import configure
 
 
+def table_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet`` with its fixed schema."""
     configure(spark)
-    return spark.read.schema(schemas.INPUTS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spark.read.schema(schemas.INPUTS[name]).parquet(table_path(root, name))
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
@@ -27,20 +31,19 @@ REQUIRED = {"store_customers": ("user_id", "platform"), "store_orders": ("user_i
 
 def as_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A table with the columns its files have."""
-    return configure(spark).read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return configure(spark).read.parquet(table_path(root, name))
+
+
+def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A stored table; one that lacks a required column is refused."""
+    if missing := set(REQUIRED[name]) - set(as_stored(spark, root, name).columns):
+        raise ValueError(f"{name} lacks the column {', '.join(sorted(missing))}")
+    return read_table(spark, root, name)
 
 
 def store_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The three stored tables under their short names. A table that lacks a
-    required column is refused."""
-    for name, columns in REQUIRED.items():
-        if missing := set(columns) - set(as_stored(spark, root, name).columns):
-            raise ValueError(f"{name} lacks the column {', '.join(sorted(missing))}")
-    return {
-        "customers": read_table(spark, root, "store_customers"),
-        "orders": read_table(spark, root, "store_orders"),
-        "order_items": read_table(spark, root, "store_order_items"),
-    }
+    """The three stored tables under their short names."""
+    return {n: read_stored(spark, root, f"store_{n}") for n in ("customers", "orders", "order_items")}
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -51,11 +54,6 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     writer.parquet(path)
 
 
-def append_rows(df: DataFrame, path: str) -> None:
-    """Append rows to a landing table; existing files are left as they are."""
-    df.write.mode("append").parquet(path)
-
-
 def once_per_capture(df: DataFrame) -> DataFrame:
     """Keep one row per ``capture_id``; repeated deliveries are identical copies."""
     return df.dropDuplicates(["capture_id"])
@@ -75,14 +73,3 @@ def lit_ts(value: str):
     """A UTC timestamp literal such as ``2027-02-01T00:00:00Z``."""
     return F.to_timestamp(F.lit(value.replace("Z", "+00:00")))
 
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a small input enough partitions to use every core before heavy
-    per-row work. Inputs that already have at least as many partitions as
-    the cluster's parallelism (any large table) are left as read, so no
-    shuffle is added at scale."""
-    if df.isStreaming:  # micro-batches are split by the source
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

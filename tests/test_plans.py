@@ -1,6 +1,8 @@
 """Physical plans: filters reach the scan, views stay in the JVM, and the
 summary needs no row-multiplying Expand for its distinct counts."""
 
+from orderlake import schemas
+from orderlake.operators import merge
 from orderlake.plans import store_queries as Q
 
 
@@ -31,3 +33,19 @@ def test_top_products_limit_runs_before_the_shuffle(spark, data_root):
     p = plan(Q.approx_top_products(spark, f"{data_root}/sf0.01"))
     before = p.split("Exchange hashpartitioning(user_id")[1]
     assert "WindowGroupLimit" in before
+
+
+def test_writes_to_one_hot_id_can_be_split(spark, scratch):
+    """Both sides of the join have a shuffle of their own, as splitting a hot id needs."""
+    writes = spark.range(1000).selectExpr("'same' AS id", "'u1' AS user_id", "id AS _seq")
+    writes.write.parquet(f"{scratch}/writes")
+    writes = spark.read.parquet(f"{scratch}/writes")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ids = merge.owners(writes, spark.createDataFrame([], schemas.ORDERS))
+        p = plan(merge.authorize_sequence(writes, ids))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    left, right = p.split("SortMergeJoin")[1].split("+- Sort")
+    for side in (left, right):
+        assert "Exchange hashpartitioning" in side and "Aggregate" not in side and "FileScan" in side
