@@ -5,59 +5,55 @@ be JSON numbers or strings. Fields are read by fallback chains of "the first
 truthy value", where a value is falsy if absent, null, false, numeric zero,
 an empty string, an empty array or an empty object (the string ``"0"`` is
 truthy). All of this stays in JVM expressions over Variant; the chains
-themselves are built in ``orderlake.operators.normalize`` over columns that
-hold each value's JSON text once.
+themselves are built in ``orderlake.operators.normalize``. They are SQL text,
+which Spark reads at once, where columns would take thousands of calls.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-WIDE = T.DecimalType(24, 6)
-# JSON text of a numeric zero in any spelling (0, -0, 0.0, 0e5).
-ZERO = r"^-?0*(\.0*)?([eE][-+]?[0-9]+)?$"
+# A text that is one falsy JSON value.
+_FALSY = r'^[ \t\r\n]*(null|false|""|\[[ \t\r\n]*\]|\{[ \t\r\n]*\}|-?0(\.0+)?([eE][-+]?[0-9]+)?)[ \t\r\n]*$'
+_END = "~~end"
 
 
-def get(v: Column, key: str) -> Column:
-    """The value under ``key`` as a Variant; SQL NULL when absent or when ``v``
-    is not an object; a Variant null when the key holds JSON null."""
-    return F.try_variant_get(v, f"$.{key}", "variant")
+def parse(text: Column) -> Column:
+    """``text`` as a Variant; NULL unless it is exactly one JSON value, with
+    nothing behind it and no NaN or Infinity.
 
+    Spark's parser stops after the first value. Here the text stands in an array
+    before an end mark, which only comes second if the text is one value.
+    """
+    both = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))), "$", "array<variant>")
+    whole = lambda a: F.when((F.size(a) == 2) & (F.try_variant_get(F.get(a, 1), "$", "string") == _END), F.get(a, 0))
+    return F.get(F.transform(F.array(both), whole), 0)  # a function of one element, so that the text is parsed once
 
-def has_key(v: Column, key: str) -> Column:
-    """True when ``v`` is an object containing ``key`` (even with JSON null)."""
-    return get(v, key).isNotNull()
 
+def is_falsy(text: Column) -> Column:
+    """True when the JSON ``text`` is a falsy value."""
+    return text.rlike(_FALSY)
 
-def is_object(v: Column) -> Column:
-    """True when ``v`` is a JSON object (empty included)."""
-    return F.try_variant_get(v, "$", "struct<__probe__:int>").isNotNull()
 
+def quoted(text: str) -> str:
+    """``text`` as an SQL literal; regular expressions stay as they are."""
+    return f"r'{text}'"
 
-def as_array(v: Column) -> Column:
-    """``v`` as ``array<variant>``; NULL unless it is a JSON array."""
-    return F.try_variant_get(v, "$", "array<variant>")
 
+def get(v: str, path: str, kind: str = "variant") -> str:
+    """SQL for the value at ``path`` of the Variant ``v``, such as
+    ``buyer.address``; NULL when absent or not readable as ``kind``. JSON null is a
+    Variant null."""
+    return f"try_variant_get({v}, '$.{path}', '{kind}')"
 
-def truthy(v: Column) -> Column:
-    """True when ``v`` is present and not falsy."""
-    js = F.to_json(v)
-    return (
-        v.isNotNull()
-        & ~F.is_variant_null(v)
-        & ~js.isin("false", '""', "[]", "{}")
-        & ~js.rlike(ZERO)
-    )
 
+def is_object(v: str, path: str = "") -> str:
+    """SQL that is true when the value at ``path`` is a JSON object (empty included)."""
+    return f"(try_variant_get({v}, '${path and '.' + path}', 'struct<__probe__:int>') IS NOT NULL)"
 
-def text(v: Column) -> Column:
-    """Variant as text: strings as they are, numbers as their decimal text."""
-    return F.try_variant_get(v, "$", "string")
 
-
-def translate(code: Column, mapping: dict[str, str]) -> Column:
-    """Code to label by a literal map; unknown codes pass through."""
-    m = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
-    return F.coalesce(F.try_element_at(m, code), code)
+def translate(code: str, mapping: dict[str, str]) -> str:
+    """SQL from a code to its label; unknown codes pass through."""
+    pairs = ", ".join(quoted(x) for pair in mapping.items() for x in pair)
+    return f"coalesce(try_element_at(map({pairs}), {code}), {code})"

@@ -1,10 +1,7 @@
-"""Text rules for dates, amounts shown on list pages, and strict JSON."""
+"""Text rules for dates and for amounts shown on list pages."""
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,27 +44,9 @@ def strip_spaces(s: Column) -> Column:
     return F.regexp_replace(s, "^[ 　]+|[ 　]+$", "")
 
 
-def strip_white(s: Column) -> Column:
-    """Trim Unicode white space (ideographic space included) at both ends."""
-    return F.regexp_replace(s, r"(?U)^\s+|\s+$", "")
-
-
-def _reject_constant(name: str):
-    raise ValueError(name)
+#: Unicode white space (ideographic space included) at both ends.
+WHITE_ENDS = r"(?U)^\s+|\s+$"
 
 
-@F.pandas_udf(T.BooleanType())
-def strict_json(texts: pd.Series) -> pd.Series:
-    """True when the text, apart from surrounding white space, is exactly one
-    RFC 8259 JSON value: no trailing data, no NaN or Infinity."""
-
-    def ok(t):
-        if t is None:
-            return False
-        try:
-            json.loads(t, parse_constant=_reject_constant)
-            return True
-        except (ValueError, RecursionError):
-            return False
-
-    return texts.map(ok).astype(bool)
+def strip_white(s: Column) -> Column:
+    return F.regexp_replace(s, WHITE_ENDS, "")

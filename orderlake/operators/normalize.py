@@ -8,16 +8,15 @@ number) is marked failed and yields nothing; it never fails the batch.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orderlake.functions import jsonval as J
-from orderlake.functions.text import parse_timestamp, strict_json, strip_white
+from orderlake.functions.text import WHITE_ENDS, parse_timestamp
 from orderlake.sources.tables import once_per_capture
 
-WIDE = T.DecimalType(24, 6)
-LARGEST = 10**18 - 1  # whole number that WIDE holds
+DECIMAL = "DECIMAL(24, 6)"
+LARGEST = 10**18 - 1  # whole number that DECIMAL holds
 UNKNOWN_PRODUCT = "商品名不明"
 DEFAULT_UNIT = "個"
 UNPROCESSED = "未処理"
@@ -44,106 +43,76 @@ PAYMENT_LABELS = {
 TAGS = ["capture_id", "platform", "user_id", "job_id", "captured_at"]
 
 
-_FALSY_JSON = ("null", "false", '""', "[]", "{}")
 # A string amount must read as a plain decimal number (optionally signed, with
 # an exponent, surrounded by white space); "1,200" does not.
 _NUMBER_TEXT = r"(?U)^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-
-# Leaves read from the header, as (name, parent, key). Parents are read first.
-_OBJECTS = [("c", "_h", "crm_customer"), ("b", "_h", "buyer"), ("ti", "_h", "time_info"), ("pi", "_h", "price_info")]
-_LEAVES = [
-    ("addr", "b", "address"),
-    ("c_customer_id", "c", "customer_id"), ("c_id", "c", "id"), ("c_name", "c", "name"),
-    ("c_mail_address", "c", "mail_address"), ("c_email", "c", "email"), ("c_tel", "c", "tel"), ("c_phone", "c", "phone"),
-    ("b_id", "b", "id"), ("b_buyer_id", "b", "buyer_id"), ("b_last_name", "b", "last_name"),
-    ("b_first_name", "b", "first_name"), ("b_mail_address", "b", "mail_address"), ("b_email", "b", "email"),
-    ("b_tel", "b", "tel"), ("b_phone", "b", "phone"),
-    ("ti_ordered", "ti", "ordered"), ("pi_total", "pi", "total"), ("pi_shipping_fee", "pi", "shipping_fee"),
-    ("pi_tax", "pi", "tax"),
-    ("h_unique_key", "_h", "unique_key"), ("h_order_id", "_h", "order_id"), ("h_id", "_h", "id"),
-    ("h_order_date", "_h", "order_date"), ("h_payment", "_h", "payment"), ("h_total_amount", "_h", "total_amount"),
-    ("h_shipping_fee", "_h", "shipping_fee"), ("h_tax_amount", "_h", "tax_amount"),
-]
-_ADDRESS = [("a_zip_code", "zip_code"), ("a_postal_code", "postal_code"), ("a_prefecture", "prefecture"),
-            ("a_address_1", "address_1"), ("a_address_2", "address_2")]
+# Texts that a falsy value has; a string may have them too, and is truthy then.
+_DOUBTFUL = r"^(false|\[\]|\{\}|-?0*(\.0*)?([eE][-+]?[0-9]+)?)$"
+
+# Objects in the header, and where its values stand.
+_OBJECTS = {"c": "crm_customer", "b": "buyer", "addr": "buyer.address", "ti": "time_info", "pi": "price_info"}
+_VALUES = {
+    "c_customer_id": "crm_customer.customer_id", "c_id": "crm_customer.id", "c_name": "crm_customer.name",
+    "c_mail_address": "crm_customer.mail_address", "c_email": "crm_customer.email", "c_tel": "crm_customer.tel", "c_phone": "crm_customer.phone",
+    "b_id": "buyer.id", "b_buyer_id": "buyer.buyer_id", "b_last_name": "buyer.last_name", "b_first_name": "buyer.first_name",
+    "b_mail_address": "buyer.mail_address", "b_email": "buyer.email", "b_tel": "buyer.tel", "b_phone": "buyer.phone",
+    "a_zip_code": "buyer.address.zip_code", "a_postal_code": "buyer.address.postal_code", "a_prefecture": "buyer.address.prefecture",
+    "a_address_1": "buyer.address.address_1", "a_address_2": "buyer.address.address_2",
+    "ti_ordered": "time_info.ordered", "pi_total": "price_info.total", "pi_shipping_fee": "price_info.shipping_fee", "pi_tax": "price_info.tax",
+    "h_unique_key": "unique_key", "h_order_id": "order_id", "h_id": "id", "h_order_date": "order_date", "h_payment": "payment",
+    "h_total_amount": "total_amount", "h_shipping_fee": "shipping_fee", "h_tax_amount": "tax_amount", "st": "orders[0].status",
+}
 _ITEM_KEYS = ["amount", "quantity", "price", "unit_price", "subtotal", "price_total", "item_id", "id", "name",
               "unit", "variation_id", "item_identifier", "barcode"]
 
 
-class _Leaves:
-    """Accessors of precomputed leaf columns: JSON text (``j``) and string
-    value (``s``) of each leaf, so every chain reads each leaf once."""
+class _Values:
+    """SQL of fallback chains over values read as text. ``text`` gives a value's
+    text by name, and ``json`` its JSON text, which is only looked at in doubt."""
 
-    def __init__(self, get):
-        self.get = get
+    def __init__(self, text, json):
+        self.read, self.json = text, json
 
-    def j(self, n: str) -> Column:
-        return self.get(f"{n}__j")
+    def truthy(self, n: str) -> str:
+        s = self.read(n)
+        return f"({s} IS NOT NULL AND (NOT {s} RLIKE {J.quoted(_DOUBTFUL)} OR ({s} <> '' AND startswith({self.json(n)}, '\"'))))"
 
-    def s(self, n: str) -> Column:
-        return self.get(f"{n}__s")
+    def text(self, names, default: str | None = None) -> str:
+        """The text of the first truthy value among ``names``."""
+        some = [f"CASE WHEN {self.truthy(n)} THEN {self.read(n)} END" for n in names]
+        return f"coalesce({', '.join(some + ([] if default is None else [J.quoted(default)]))})"
 
-    def truthy(self, n: str) -> Column:
-        j = self.j(n)
-        return j.isNotNull() & ~j.isin(*_FALSY_JSON) & ~j.rlike(J.ZERO)
+    def amount(self, names) -> str:
+        """``value`` and ``bad`` of the first truthy value read as an exact decimal. A
+        number too large for the type is the largest one, which no table takes."""
+        yes = lambda n: f"{self.read(n)} = 'true' AND {self.json(n)} = 'true'"
+        first = ", ".join(f"CASE WHEN {self.truthy(n)} THEN named_struct('s', {self.read(n)}, 'yes', {yes(n)}) END" for n in names)
+        bare = f"regexp_replace(l.s, {J.quoted(WHITE_ENDS)}, '')"
+        numeric = f"{bare} RLIKE {J.quoted(_NUMBER_TEXT)}"
+        most = f"CAST(if(startswith({bare}, '-'), -{LARGEST}, {LARGEST}) AS {DECIMAL})"
+        value = f"CASE WHEN l.yes THEN 1 WHEN {numeric} THEN coalesce(try_cast({bare} AS {DECIMAL}), {most}) END"
+        # Read inside a function of one element, so that the plan holds the chain once.
+        return (f"transform(array(coalesce({first})), l -> named_struct('value', CAST({value} AS {DECIMAL}), "
+                f"'bad', l.s IS NOT NULL AND NOT l.yes AND NOT {numeric}))[0]")
 
-    def pick(self, names, field) -> Column:
-        """``field`` (``j`` or ``s``) of the first truthy leaf among ``names``."""
-        acc = self.j if field == "j" else self.s
-        return F.coalesce(*[F.when(self.truthy(n), acc(n)) for n in names])
 
-    def text(self, names, default: str | None = None) -> Column:
-        t = self.pick(names, "s")
-        return t if default is None else F.coalesce(t, F.lit(default))
+def _item_texts(x: str) -> str:
+    texts = ", ".join(f"{J.get(x, k, 'string')} AS `{k}`" for k in _ITEM_KEYS)
+    return f"struct({x} AS all, {J.is_object(x)} AS obj, {texts})"
 
-    def amount(self, names, default: Column) -> tuple[Column, Column]:
-        """(value, bad) of the first truthy leaf read as an exact decimal. A
-        number too large for the type is the largest one, which no table takes."""
-        leaf = F.coalesce(*[F.when(self.truthy(n), F.struct(self.j(n).alias("j"), self.s(n).alias("s"))) for n in names])
-        # Read inside a function of one element, so that the plan holds the chain once.
-        read = F.get(F.transform(F.array(leaf), _number), 0)
-        return F.coalesce(read["value"], default), F.coalesce(read["bad"], F.lit(False))
-
-
-def _number(leaf: Column) -> Column:
-    j, bare = leaf["j"], strip_white(leaf["s"])
-    numeric = F.coalesce(bare.rlike(_NUMBER_TEXT), F.lit(False))
-    most = F.when(bare.startswith("-"), -LARGEST).otherwise(LARGEST).cast(WIDE)
-    value = F.when(j == "true", F.lit(1).cast(WIDE)).when(numeric, F.coalesce(bare.try_cast(WIDE), most))
-    bad = j.isNotNull() & ((j.startswith('"') & ~numeric) | j.startswith("{") | j.startswith("["))
-    return F.struct(value.alias("value"), bad.alias("bad"))
-
-
-def _item_stage1(x: Column) -> Column:
-    return F.struct(J.is_object(x).alias("obj"), *[J.get(x, k).alias(k) for k in _ITEM_KEYS])
-
-
-def _item_stage2(e: Column) -> Column:
-    fields = [e["obj"].alias("obj")]
-    for k in _ITEM_KEYS:
-        fields += [F.to_json(e[k]).alias(f"{k}__j"), J.text(e[k]).alias(f"{k}__s")]
-    return F.struct(*fields)
-
-
-def _item_stage3(e: Column, from_orders: Column) -> Column:
-    L = _Leaves(lambda name: e[name])
-    qty, qty_bad = L.amount(["amount", "quantity"], F.lit(1).cast(WIDE))
-    price, price_bad = L.amount(["price", "unit_price"], F.lit(0).cast(WIDE))
-    product = F.coalesce(F.try_multiply(price, qty).try_cast(WIDE), F.lit(LARGEST).cast(WIDE))
-    sub, sub_bad = L.amount(["subtotal", "price_total"], product)
-    sku = F.when(from_orders, L.text(["variation_id", "item_identifier", "barcode"], "")).otherwise(
-        L.text(["variation_id", "item_identifier"], ""))
-    bad = ~F.coalesce(e["obj"], F.lit(False)) | qty_bad | price_bad | sub_bad
-    return F.struct(
-        L.text(["item_id", "id"], "").alias("product_id"),
-        L.text(["name"], UNKNOWN_PRODUCT).alias("product_name"),
-        qty.cast(WIDE).alias("quantity"),
-        L.text(["unit"], DEFAULT_UNIT).alias("unit"),
-        price.cast(WIDE).alias("price"),
-        sub.cast(WIDE).alias("subtotal"),
-        sku.alias("sku"),
-        F.coalesce(bad, F.lit(True)).alias("bad"),
-    )
+
+def _item(e: str, from_orders: str) -> str:
+    """SQL of an item from its texts; amounts are read first, as others need them."""
+    L = _Values(lambda k: f"{e}.`{k}`", lambda k: f"to_json({J.get(e + '.all', k)})")
+    codes = ["variation_id", "item_identifier"]
+    read = (f"struct({L.amount(['amount', 'quantity'])} AS q, {L.amount(['price', 'unit_price'])} AS p, {L.amount(['subtotal', 'price_total'])} AS s, "
+            f"{L.text(['item_id', 'id'], '')} AS product_id, {L.text(['name'], UNKNOWN_PRODUCT)} AS product_name, {L.text(['unit'], DEFAULT_UNIT)} AS unit, "
+            f"if({from_orders}, {L.text([*codes, 'barcode'], '')}, {L.text(codes, '')}) AS sku, {e}.obj AS obj)")
+    number = lambda value, default: f"CAST(coalesce({value}, {default}) AS {DECIMAL})"
+    qty, price = number("i.q.value", "1"), number("i.p.value", "0")
+    product = f"coalesce(try_cast(try_multiply({price}, {qty}) AS {DECIMAL}), {LARGEST})"
+    return (f"transform(array({read}), i -> struct(i.product_id AS product_id, i.product_name AS product_name, {qty} AS quantity, i.unit AS unit, {price} AS price, "
+            f"{number('i.s.value', product)} AS subtotal, i.sku AS sku, NOT i.obj OR coalesce(i.q.bad, false) OR coalesce(i.p.bad, false) OR coalesce(i.s.bad, false) AS bad))[0]")
 
 
 def documents(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -152,129 +121,64 @@ def documents(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
     Returns the payload tags plus ``parses`` and ``falsy`` (strict JSON and
     falsy body), ``wrapped``, ``failed``, ``error``, and ``customer``,
     ``order`` (structs, NULL when the document gives none) and ``items``
-    (array of structs). Work is staged so each JSON value is located, printed
-    and read once: objects, then leaves, then their JSON text and string
-    value, then the fallback chains over those columns. The payload text is
-    dropped before the per-capture de-duplication, so only the thin parsed
-    columns are shuffled.
+    (array of structs). Each payload is parsed once, and each value read once
+    by its path as text. The payload is dropped before the per-capture
+    de-duplication, so only the thin parsed columns are shuffled.
     """
-    root = F.try_parse_json(F.col("payload"))
-    df = payloads.select(
-        *TAGS, "order_key",
-        (root.isNotNull() & strict_json(F.col("payload"))).alias("parses"),
-        root.alias("_root"),
-    )
-    r = F.col("_root")
-    wrapped = F.col("parses") & F.coalesce(J.has_key(r, "order_header"), F.lit(False))
-    df = df.select(
-        *TAGS, "order_key", "parses", wrapped.alias("wrapped"),
-        F.coalesce(J.truthy(r), F.lit(False)).alias("_root_truthy"),
-        J.is_object(r).alias("_root_obj"),
-        F.when(wrapped, J.get(r, "order_header")).when(F.col("parses"), r).alias("_h"))
-    keep = [*TAGS, "order_key", "parses", "wrapped", "_root_truthy", "_root_obj"]
-    h = F.col("_h")
-    orders_arr = J.as_array(J.get(h, "orders"))
-    df = df.select(
-        *keep, "_h", J.is_object(h).alias("_h_obj"),
-        *[J.get(h, key).alias(name) for name, _, key in _OBJECTS],
-        orders_arr.alias("_orders"), J.as_array(J.get(h, "items")).alias("_items_arr"),
-        J.get(F.get(orders_arr, 0), "status").alias("st"))
-    keep += ["_h_obj", "_orders", "_items_arr"]
-    df = df.select(
-        *keep, "st",
-        *[F.col(name).alias(name) for name, _, _ in _OBJECTS],
-        *[J.is_object(F.col(name)).alias(f"{name}__obj") for name, _, _ in _OBJECTS],
-        *[J.get(F.col(parent), key).alias(name) for name, parent, key in _LEAVES])
-    keep += [f"{name}__obj" for name, _, _ in _OBJECTS] + [name for name, _, _ in _OBJECTS]
-    leaf_names = [n for n, _, _ in _LEAVES if n != "addr"] + ["st"] + [n for n, _ in _ADDRESS]
-    df = df.select(
-        *keep, *[n for n, _, _ in _LEAVES], "st",
-        J.is_object(F.col("addr")).alias("addr__obj"),
-        *[J.get(F.col("addr"), key).alias(name) for name, key in _ADDRESS])
-    keep += ["addr", "addr__obj"]
-    from_orders = F.col("_orders").isNotNull()
-    items_s1 = F.transform(F.when(from_orders, F.col("_orders")).otherwise(F.col("_items_arr")), _item_stage1)
-    df = df.select(
-        *keep, F.size("_orders").alias("_n_orders"), from_orders.alias("_from_orders"),
-        F.transform(items_s1, _item_stage2).alias("_items2"),
-        *[x for n in leaf_names for x in (F.to_json(F.col(n)).alias(f"{n}__j"), J.text(F.col(n)).alias(f"{n}__s"))])
-    L = _Leaves(F.col)
+    tags = [*TAGS, "order_key"]
+    df = payloads.select(*tags, J.parse(F.col("payload")).alias("_root"), J.is_falsy(F.col("payload")).alias("_falsy"))
+    header = J.get("_root", "order_header")
+    df = df.selectExpr(
+        *tags, "_root IS NOT NULL AS parses", f"{header} IS NOT NULL AS wrapped", "_root IS NOT NULL AND _falsy AS falsy",
+        f"{J.is_object('_root')} AS _root_obj", f"coalesce({header}, _root) AS _h")
+    df = df.selectExpr(
+        *tags, "parses", "wrapped", "falsy", "_root_obj", "_h", f"{J.is_object('_h')} AS _h_obj",
+        *[f"{J.get('_h', path)} IS NOT NULL AS {n}" for n, path in _OBJECTS.items()],
+        *[f"{J.is_object('_h', path)} AS {n}__obj" for n, path in _OBJECTS.items()],
+        *[f"{J.get('_h', path, 'string')} AS {n}__s" for n, path in _VALUES.items()],
+        f"{J.get('_h', 'orders', 'array<variant>')} AS _orders", f"{J.get('_h', 'items', 'array<variant>')} AS _items")
+    df = df.selectExpr("*", f"transform(coalesce(_orders, _items), x -> {_item_texts('x')}) AS _texts")
+    L = _Values(lambda n: f"{n}__s", lambda n: f"to_json({J.get('_h', _VALUES[n])})")
 
     # --- customer -------------------------------------------------------
-    has_crm, has_buyer = F.col("c").isNotNull(), F.col("b").isNotNull()
-    postal = L.text(["a_zip_code", "a_postal_code"], "")
-    address = F.concat_ws(" ", *[F.when(L.truthy(n), L.s(n)) for n in ("a_prefecture", "a_address_1", "a_address_2")])
-    crm = F.struct(
-        L.text(["c_customer_id", "c_id"], "").alias("id"),
-        L.text(["c_name"], "").alias("name"),
-        L.text(["c_mail_address", "c_email", "b_mail_address"], "").alias("email"),
-        L.text(["c_tel", "c_phone", "b_tel"], "").alias("phone"),
-        postal.alias("postal_code"), address.alias("address"))
-
-    def name_part(n):
-        return F.when(L.j(n).isNull() | (L.j(n) == "null"), F.lit("")).otherwise(F.coalesce(L.s(n), F.lit("")))
-
-    buyer = F.struct(
-        L.text(["b_id", "b_buyer_id"], "").alias("id"),
-        strip_white(F.concat(name_part("b_last_name"), F.lit(" "), name_part("b_first_name"))).alias("name"),
-        L.text(["b_mail_address", "b_email"], "").alias("email"),
-        L.text(["b_tel", "b_phone"], "").alias("phone"),
-        postal.alias("postal_code"), address.alias("address"))
-    cust = F.when(has_crm, crm).when(has_buyer, buyer)
+    place = (f"{L.text(['a_zip_code', 'a_postal_code'], '')} AS postal_code, concat_ws(' ', "
+             + ", ".join(f"CASE WHEN {L.truthy(n)} THEN {L.read(n)} END" for n in ("a_prefecture", "a_address_1", "a_address_2")) + ") AS address")
+    crm = (f"struct({L.text(['c_customer_id', 'c_id'], '')} AS id, {L.text(['c_name'], '')} AS name, "
+           f"{L.text(['c_mail_address', 'c_email', 'b_mail_address'], '')} AS email, {L.text(['c_tel', 'c_phone', 'b_tel'], '')} AS phone, {place})")
+    name = f"regexp_replace(concat(coalesce({L.read('b_last_name')}, ''), ' ', coalesce({L.read('b_first_name')}, '')), {J.quoted(WHITE_ENDS)}, '')"
+    buyer = (f"struct({L.text(['b_id', 'b_buyer_id'], '')} AS id, {name} AS name, "
+             f"{L.text(['b_mail_address', 'b_email'], '')} AS email, {L.text(['b_tel', 'b_phone'], '')} AS phone, {place})")
 
     # --- order ------------------------------------------------------------
-    order_id = L.text(["h_unique_key", "h_order_id", "h_id"])
-    date_text = L.text(["ti_ordered", "h_order_date"])
-    status = F.when((F.col("_n_orders") > 0) & L.truthy("st"), J.translate(L.s("st"), STATUS_LABELS)).otherwise(
-        F.lit(UNPROCESSED))
-    payment = (F.when(L.j("h_payment").isNull(), F.lit("")).when(L.j("h_payment") == "null", F.lit(None))
-               .otherwise(J.translate(L.s("h_payment"), PAYMENT_LABELS)))
-    zero = F.lit(0).cast(WIDE)
-    total, total_bad = L.amount(["pi_total", "h_total_amount"], zero)
-    fee, fee_bad = L.amount(["pi_shipping_fee", "h_shipping_fee"], zero)
-    tax, tax_bad = L.amount(["pi_tax", "h_tax_amount"], zero)
-    order = F.struct(
-        order_id.alias("id"), order_id.alias("order_number"),
-        parse_timestamp(date_text).alias("order_date"),
-        status.alias("status"), payment.cast("string").alias("payment_method"),
-        total.cast(WIDE).alias("total_amount"), fee.cast(WIDE).alias("shipping_fee"), tax.cast(WIDE).alias("tax"))
-    items = F.transform(F.col("_items2"), lambda e: _item_stage3(e, F.col("_from_orders")))
-
-    def wrong(name):
-        return F.col(name).isNotNull() & ~F.coalesce(F.col(f"{name}__obj"), F.lit(False))
-
-    df = df.select(
-        *TAGS, "order_key", "parses", "wrapped", "_root_truthy", "_root_obj", "_h_obj",
-        cust.alias("customer"), order.alias("order"), items.alias("items"),
-        wrong("c").alias("_c_bad"), wrong("b").alias("_b_bad"),
-        (has_buyer & wrong("addr")).alias("_addr_bad"), wrong("ti").alias("_ti_bad"), wrong("pi").alias("_pi_bad"),
-        total_bad.alias("_tb"), fee_bad.alias("_fb"), tax_bad.alias("_xb"))
-    error = (
-        F.when(~F.col("parses"), F.lit("payload is not JSON"))
-        .when(~F.coalesce(F.col("_root_obj"), F.lit(False)), F.lit("document is not an object"))
-        .when(~F.coalesce(F.col("_h_obj"), F.lit(False)), F.lit("order_header is not an object"))
-        .when(F.col("_c_bad"), F.lit("crm_customer is not an object"))
-        .when(F.col("_b_bad"), F.lit("buyer is not an object"))
-        .when(F.col("_addr_bad"), F.lit("buyer.address is not an object"))
-        .when(F.col("_ti_bad"), F.lit("time_info is not an object"))
-        .when(F.col("_pi_bad"), F.lit("price_info is not an object"))
-        .when(F.col("_tb"), F.lit("total is not a number"))
-        .when(F.col("_fb"), F.lit("shipping_fee is not a number"))
-        .when(F.col("_xb"), F.lit("tax is not a number"))
-        .when(F.exists(F.col("items"), lambda i: i["bad"]), F.lit("an item is not an object or has a bad amount"))
-    )
-    df = df.withColumn("error", error).withColumn("failed", F.col("error").isNotNull())
-    ok = ~F.col("failed")
-    cust_key = F.when(F.col("customer.id") != "", F.col("customer.id")).otherwise(F.col("customer.email"))
-    out = df.select(
-        *TAGS, "order_key", "parses",
-        (F.col("parses") & ~F.col("_root_truthy")).alias("falsy"),
-        "wrapped", "failed", "error",
-        F.when(ok & F.col("customer").isNotNull() & (cust_key != ""),
-               F.col("customer").withField("id", cust_key)).alias("customer"),
-        F.when(ok & F.col("order.id").isNotNull() & (F.col("order.id") != ""), F.col("order")).alias("order"),
-        F.when(ok, F.col("items")).alias("items"),
-    )
+    status = f"CASE WHEN size(_orders) > 0 AND {L.truthy('st')} THEN {J.translate(L.read('st'), STATUS_LABELS)} ELSE {J.quoted(UNPROCESSED)} END"
+    # Absent is empty text, and JSON null is NULL.
+    payment = f"CASE WHEN {L.read('h_payment')} IS NOT NULL THEN {J.translate(L.read('h_payment'), PAYMENT_LABELS)} WHEN {J.get('_h', 'payment')} IS NULL THEN '' END"
+    wrong = lambda n: f"{n} AND NOT {n}__obj"
+    df = df.selectExpr(
+        *tags, "parses", "wrapped", "falsy", "_root_obj", "_h_obj",
+        f"CASE WHEN c THEN {crm} WHEN b THEN {buyer} END AS customer",
+        f"{L.text(['h_unique_key', 'h_order_id', 'h_id'])} AS _id", f"{L.text(['ti_ordered', 'h_order_date'])} AS _date",
+        f"{status} AS _status", f"{payment} AS _payment",
+        f"{L.amount(['pi_total', 'h_total_amount'])} AS _total", f"{L.amount(['pi_shipping_fee', 'h_shipping_fee'])} AS _fee",
+        f"{L.amount(['pi_tax', 'h_tax_amount'])} AS _tax",
+        f"transform(_texts, e -> {_item('e', '_orders IS NOT NULL')}) AS items",
+        f"{wrong('c')} AS _c_bad", f"{wrong('b')} AS _b_bad", f"b AND {wrong('addr')} AS _addr_bad", f"{wrong('ti')} AS _ti_bad", f"{wrong('pi')} AS _pi_bad")
+    checks = {
+        "NOT parses": "payload is not JSON", "NOT _root_obj": "document is not an object", "NOT _h_obj": "order_header is not an object",
+        "_c_bad": "crm_customer is not an object", "_b_bad": "buyer is not an object", "_addr_bad": "buyer.address is not an object",
+        "_ti_bad": "time_info is not an object", "_pi_bad": "price_info is not an object",
+        "_total.bad": "total is not a number", "_fee.bad": "shipping_fee is not a number", "_tax.bad": "tax is not a number",
+        "exists(items, i -> i.bad)": "an item is not an object or has a bad amount"}
+    error = " ".join(f"WHEN {check} THEN '{text}'" for check, text in checks.items())
+    df = df.withColumns({"error": F.expr(f"CASE {error} END"), "_date": parse_timestamp(F.col("_date"))})
+    amounts = ", ".join(f"coalesce(_{n}.value, CAST(0 AS {DECIMAL})) AS {to}" for n, to in (("total", "total_amount"), ("fee", "shipping_fee"), ("tax", "tax")))
+    order = f"struct(_id AS id, _id AS order_number, _date AS order_date, _status AS status, _payment AS payment_method, {amounts})"
+    key = "if(customer.id <> '', customer.id, customer.email)"
+    fields = ", ".join(f"customer.{c} AS {c}" for c in ("name", "email", "phone", "postal_code", "address"))
+    out = df.selectExpr(
+        *tags, "parses", "falsy", "wrapped", "error IS NOT NULL AS failed", "error",
+        f"CASE WHEN error IS NULL AND {key} <> '' THEN struct({key} AS id, {fields}) END AS customer",
+        f"CASE WHEN error IS NULL AND _id <> '' THEN {order} END AS order", "CASE WHEN error IS NULL THEN items END AS items")
     return once_per_capture(out) if dedupe else out
 
 

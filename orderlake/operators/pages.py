@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from orderlake.functions import html as H
 from orderlake.functions import jsonval as J
-from orderlake.functions.text import strict_json
 from orderlake.sources.tables import once_per_capture
 
 # Default prefix of the order API (a parameter everywhere it is used).
@@ -204,14 +203,7 @@ def extract_order_rows(captures: DataFrame, profiles: dict, max_orders: int | No
 
 def usable_payload(text: Column) -> Column:
     """A body that is one JSON value and not falsy."""
-    v = F.try_parse_json(text)
-    return v.isNotNull() & strict_json(text) & J.truthy(v)
-
-
-def usable_embedded(text: Column) -> Column:
-    """An embedded candidate (always valid JSON, as the page pass prints it)
-    that is not falsy."""
-    return F.coalesce(J.truthy(F.try_parse_json(text)), F.lit(False))
+    return J.parse(text).isNotNull() & ~J.is_falsy(text)
 
 
 def resolve_payloads(captures: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -256,14 +248,14 @@ def resolve_payloads(captures: DataFrame, payloads: DataFrame) -> DataFrame:
 
     base = pages.filter(F.col("platform") == "base")
     base = api_body(api_body(base, "_k1", "1"), "_k2", "2")
-    emb_b = F.when(usable_embedded(F.col("b_payload")), F.col("b_payload"))
+    emb_b = F.when(~J.is_falsy(F.col("b_payload")), F.col("b_payload"))
     base = base.select(
         "capture_id", "platform", "user_id", "job_id", "captured_at",
         F.when(F.col("body1").isNotNull(), F.lit("api_url_key"))
         .when(F.col("body2").isNotNull(), F.lit("api_link_key"))
         .when(emb_b.isNotNull(), F.lit("embedded")).alias("source"),
         F.coalesce("body1", "body2", emb_b).alias("payload"))
-    emb_g = F.when(usable_embedded(F.col("g_payload")), F.col("g_payload"))
+    emb_g = F.when(~J.is_falsy(F.col("g_payload")), F.col("g_payload"))
     other = pages.filter(~F.col("platform").eqNullSafe(F.lit("base"))).select(
         "capture_id", "platform", "user_id", "job_id", "captured_at",
         F.when(emb_g.isNotNull(), F.lit("embedded")).alias("source"), emb_g.alias("payload"))

@@ -18,11 +18,8 @@ def read_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Payload rows once per capture_id, flagged when the body is not exactly
     one JSON value or is a falsy value (no payload downstream)."""
     (p,) = inputs(spark, root, "payloads")
-    v = F.try_parse_json(F.col("payload"))
-    from orderlake.functions.text import strict_json
-    parses = v.isNotNull() & strict_json(F.col("payload"))
-    return once_per_capture(p).select(
-        "*", parses.alias("parses"), (parses & ~J.truthy(v)).alias("falsy"))
+    parses = J.parse(F.col("payload")).isNotNull()
+    return once_per_capture(p).withColumn("parses", parses).withColumn("falsy", F.col("parses") & J.is_falsy(F.col("payload")))
 
 
 def parse_orders(spark: SparkSession, root: str) -> DataFrame:
