@@ -15,11 +15,12 @@ from pyspark.sql import types as T
 
 from orderlake.functions import html as H
 from orderlake.functions import jsonval as J
-from orderlake.sources.tables import once_per_capture
+from orderlake.functions.urls import absolute
+from orderlake.session import run_dir
+from orderlake.sources.tables import materialize, once_per_capture
 
 # Default prefix of the order API (a parameter everywhere it is used).
 API_PREFIX = "https://admin.base-shop.example/api/orders/"
-MAX_PROFILE_ROWS = 10000  # profiles travel to every task; bounded by design
 
 ROW = T.StructType([
     T.StructField("row_pos", T.IntegerType()),
@@ -70,14 +71,10 @@ def order_keys_from_urls(captures: DataFrame, api_prefix: str = API_PREFIX) -> D
 
 def profile_table(profiles: DataFrame) -> dict:
     """List-page profiles as plain data for the tasks: platform -> field ->
-    [(selector, id_attribute)] by priority. The table has a fixed, small size;
-    that bound is checked before it is shipped."""
-    rows = profiles.select("platform", "field", "priority", "selector", "id_attribute").limit(
-        MAX_PROFILE_ROWS + 1).collect()
-    if len(rows) > MAX_PROFILE_ROWS:
-        raise ValueError(f"list_profiles has more than {MAX_PROFILE_ROWS} rows")
+    [(selector, id_attribute)] by priority. The table has a few rows for each
+    platform, whatever the number of pages."""
     out: dict = {}
-    for r in sorted(rows, key=lambda r: (r.platform, r.field, r.priority, r.selector)):
+    for r in profiles.orderBy("platform", "field", "priority", "selector").collect():
         out.setdefault(r.platform, {}).setdefault(r.field, []).append((r.selector, r.id_attribute))
     return out
 
@@ -215,48 +212,54 @@ def resolve_payloads(captures: DataFrame, payloads: DataFrame) -> DataFrame:
     order_key k, else the latest (captured_at, capture_id) payload of the same
     tenant with order_key k. Other platforms use the generic cascade. A
     candidate that is absent, not JSON or falsy counts as none.
+
+    Bodies are chosen by their ids, and only the chosen ones are read in full.
     """
-    pass_out = page_pass(captures.filter(F.col("html").isNotNull()), generic=True, base=True, links=True,
-                         by_platform=True)
+    spark = captures.sparkSession
+    passed = page_pass(captures.filter(F.col("html").isNotNull()), generic=True, base=True, links=True, by_platform=True)
+    text = F.coalesce("b_payload", "g_payload")  # a page gets one of the two cascades
+    found = materialize(spark, passed.select("capture_id", url_key(F.get("links", 0)).alias("_k2"), F.when(~J.is_falsy(text), text).alias("payload")),
+                        f"{run_dir(spark, 'page_json')}/rows")
     meta = once_per_capture(captures.select("capture_id", "target_url", "url", "platform", "user_id", "job_id", "captured_at"))
-    keyed = meta.select(
-        "capture_id", "platform", "user_id", "job_id", "captured_at",
+    pages = meta.join(found.select("capture_id", "_k2", F.col("payload").isNotNull().alias("_embedded")), "capture_id", "left").select(
+        "capture_id", "platform", "user_id", "job_id", "captured_at", "_k2", "_embedded",
         F.coalesce(url_key(F.col("target_url")), url_key(F.col("url"))).alias("_k1"))
-    pages = keyed.join(pass_out, "capture_id", "left").withColumn(
-        "_k2", url_key(F.get(F.col("links"), 0)))
-
-    # Validity is judged before the de-duplication shuffle, so both uses of
-    # ``bodies`` share one shuffle output and the check runs once per body.
-    bodies = once_per_capture(payloads.select(
-        "capture_id", "order_key", "user_id", "captured_at", "payload",
-        usable_payload(F.col("payload")).alias("_ok")))
-    same = bodies.select(F.col("capture_id").alias("_scid"), F.col("order_key").alias("_skey"),
-                         F.col("payload").alias("_sp"), F.col("_ok").alias("_sok"))
+
+    bodies = once_per_capture(payloads.select("capture_id", "order_key", "user_id", "captured_at", usable_payload(F.col("payload")).alias("_ok")))
+    same = bodies.select(F.col("capture_id").alias("_scid"), F.col("order_key").alias("_skey"), F.col("_ok").alias("_sok"))
     latest = bodies.groupBy(F.col("user_id").alias("_luid"), F.col("order_key").alias("_lkey")).agg(
-        F.max_by(F.struct("payload", "_ok"), F.struct("captured_at", "capture_id")).alias("_l"))
-
-    def api_body(df: DataFrame, key: str, tag: str) -> DataFrame:
-        s = same.withColumnsRenamed({c: f"{c}{tag}" for c in same.columns})
-        l = latest.withColumnsRenamed({c: f"{c}{tag}" for c in latest.columns})
-        df = df.join(s, (df["capture_id"] == s[f"_scid{tag}"]) & (df[key] == s[f"_skey{tag}"]), "left")
-        df = df.join(l, df["user_id"].eqNullSafe(l[f"_luid{tag}"]) & (df[key] == l[f"_lkey{tag}"]), "left")
-        has_same = F.col(f"_scid{tag}").isNotNull()
-        text = F.when(has_same, F.col(f"_sp{tag}")).otherwise(F.col(f"_l{tag}.payload"))
-        ok = F.when(has_same, F.col(f"_sok{tag}")).otherwise(F.col(f"_l{tag}._ok"))
-        return df.withColumn(f"body{tag}", F.when(F.coalesce(ok, F.lit(False)), text)).drop(
-            *[f"{c}{tag}" for c in same.columns + latest.columns])
-
-    base = pages.filter(F.col("platform") == "base")
-    base = api_body(api_body(base, "_k1", "1"), "_k2", "2")
-    emb_b = F.when(~J.is_falsy(F.col("b_payload")), F.col("b_payload"))
-    base = base.select(
-        "capture_id", "platform", "user_id", "job_id", "captured_at",
-        F.when(F.col("body1").isNotNull(), F.lit("api_url_key"))
-        .when(F.col("body2").isNotNull(), F.lit("api_link_key"))
-        .when(emb_b.isNotNull(), F.lit("embedded")).alias("source"),
-        F.coalesce("body1", "body2", emb_b).alias("payload"))
-    emb_g = F.when(~J.is_falsy(F.col("g_payload")), F.col("g_payload"))
-    other = pages.filter(~F.col("platform").eqNullSafe(F.lit("base"))).select(
+        F.max_by(F.struct(F.col("capture_id").alias("id"), "_ok"), F.struct("captured_at", "capture_id")).alias("_l"))
+
+    def api_body(df: DataFrame, key: str, to: str) -> DataFrame:
+        """``df`` with the id of the usable body for ``key`` in the column ``to``."""
+        df = df.join(same, (F.col("capture_id") == F.col("_scid")) & (F.col(key) == F.col("_skey")), "left")
+        df = df.join(latest, F.col("user_id").eqNullSafe(F.col("_luid")) & (F.col(key) == F.col("_lkey")), "left")
+        own = F.when(F.col("_sok"), F.col("_scid"))
+        return df.withColumn(to, F.when(F.col("_scid").isNotNull(), own).when(F.col("_l._ok"), F.col("_l.id"))).drop(*same.columns, *latest.columns)
+
+    is_base = F.col("platform").eqNullSafe(F.lit("base"))
+    base = api_body(api_body(pages.filter(is_base), "_k1", "_by_url"), "_k2", "_by_link")
+    chosen = base.unionByName(pages.filter(~is_base), allowMissingColumns=True).select(
         "capture_id", "platform", "user_id", "job_id", "captured_at",
-        F.when(emb_g.isNotNull(), F.lit("embedded")).alias("source"), emb_g.alias("payload"))
-    return base.unionByName(other)
+        F.when(F.col("_by_url").isNotNull(), "api_url_key").when(F.col("_by_link").isNotNull(), "api_link_key").when(F.col("_embedded"), "embedded").alias("source"),
+        F.coalesce("_by_url", "_by_link").alias("_body"))
+    chosen = materialize(spark, chosen, f"{run_dir(spark, 'chosen_payloads')}/rows")
+    by_api = chosen.filter(F.col("_body").isNotNull())
+    wanted = by_api.select(F.col("_body").alias("_id")).distinct()
+    texts = payloads.select(F.col("capture_id").alias("_id"), "payload").join(wanted, "_id", "left_semi").dropDuplicates(["_id"])
+    by_api = by_api.join(texts, F.col("_body") == F.col("_id")).drop("_id")
+    rest = chosen.filter(F.col("_body").isNull()).join(found.select("capture_id", "payload"), "capture_id", "left")
+    return by_api.unionByName(rest).drop("_body")
+
+
+def plan_detail_runs(captures: DataFrame, collected: DataFrame) -> DataFrame:
+    """Orders linked from a seller's list pages that are not in ``collected(user_id,
+    order_key)``, with the place where each was seen last."""
+    login = F.coalesce(url_flags(F.col("url"))["is_login"], F.lit(False))
+    seen = order_links(captures, first_only=False).filter(F.col("order_key").isNotNull())
+    meta = once_per_capture(captures.filter(~login).select("capture_id", "user_id", "platform", "url", "captured_at"))
+    place = F.struct("platform", absolute(F.col("href"), F.col("url")).alias("target_url"), F.col("captured_at").alias("last_seen"))
+    last = seen.join(meta, "capture_id").groupBy("user_id", "order_key").agg(
+        F.max_by(place, F.struct("captured_at", "capture_id", "link_pos")).alias("at"))
+    have = collected.select(F.col("user_id").alias("_user"), F.col("order_key").alias("_key")).distinct()
+    return last.join(have, F.col("user_id").eqNullSafe(F.col("_user")) & (F.col("order_key") == F.col("_key")), "left_anti").select("user_id", "order_key", "at.*")

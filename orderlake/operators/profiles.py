@@ -32,7 +32,6 @@ EVIDENCE = T.StructType([
     T.StructField("ancestors", T.ArrayType(T.StructType([
         T.StructField("idx", T.IntegerType()), T.StructField("selectors", T.ArrayType(T.StringType()))]))),
 ])
-TOP = 3  # learned selectors kept per platform and field
 
 
 def _evidence_pass(batches):
@@ -71,14 +70,14 @@ def page_evidence(captures: DataFrame) -> DataFrame:
 
 
 def _rank(support: DataFrame, field: str) -> DataFrame:
-    """Top selectors per platform. Position-only selectors (``:nth-child``
+    """Selectors per platform, best supported first. Position-only selectors (``:nth-child``
     and the like) misread rows with a missing cell, so they are kept only
     when no class or attribute selector has any support."""
     positional = F.col("selector").contains(":")
     has_named = F.max((~positional).cast("int")).over(Window.partitionBy("platform"))
     support = support.withColumn("_named", has_named).filter(~positional | (F.col("_named") == 0))
     w = Window.partitionBy("platform").orderBy(F.col("support").desc(), F.col("selector"))
-    return support.withColumn("priority", F.row_number().over(w)).filter(F.col("priority") <= TOP).select(
+    return support.withColumn("priority", F.row_number().over(w)).select(
         "platform", F.lit(field).alias("field"), F.col("priority").cast("int"), "selector",
         F.col("id_attribute"), F.col("support").cast("bigint"))
 

@@ -121,6 +121,13 @@ def rebuild_drift(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.table_drift({n: (old[n], t.read()) for n, t in rebuilt_tables(spark, root).items()})
 
 
+def plan_detail_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Orders that list pages link to and whose documents were never collected."""
+    c, p = inputs(spark, root, "captures", "payloads")
+    docs = documents(detail_documents(c, p, pages.resolve_payloads(c, p)))
+    return pages.plan_detail_runs(c, docs.filter(F.col("order").isNotNull()).select("user_id", F.col("order.id").alias("order_key")))
+
+
 def archive_captures(spark: SparkSession, root: str) -> DataFrame:
     c, p = inputs(spark, root, "captures", "payloads")
     out = run_dir(spark, "archive_captures")

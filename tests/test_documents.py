@@ -51,15 +51,13 @@ def test_bad_values_fail_the_whole_document(spark):
 
 
 def test_customer_and_items_outside_the_header_are_ignored(spark):
-    # The header is read alone: siblings of order_header give nothing.
-    doc = {"status": 200, "order_header": {"order_id": "order_id", "total_amount": 10000, "shipping_fee": 500,
-                                           "order_date": "2024-01-01T00:00:00Z"},
-           "customer": {"name": "x"}, "items": [{"name": "y"}]}
-    d = docs_of(spark, [doc])
-    assert N.normalize_customers(d).count() == 0 and N.normalize_items(d).count() == 0
+    # Only what stands in the header counts; this body is made up.
+    header = {"id": 4711, "time_info": {"ordered": "2025-11-30"}, "price_info": {"total": "87.5"}}
+    d = docs_of(spark, [{"order_header": header, "buyer": {"id": "outside"}, "orders": [{"name": "outside"}], "tax_amount": 9}])
+    assert N.normalize_customers(d).isEmpty() and N.normalize_items(d).isEmpty()
     (o,) = N.normalize_orders(d).collect()
-    assert (o.id, o.status, o.total_amount, o.shipping_fee, o.tax, o.payment_method) == (
-        "order_id", "未処理", Decimal("10000"), Decimal("500"), Decimal("0"), "")
+    assert (o.id, o.total_amount, o.tax, o.shipping_fee) == ("4711", Decimal("87.5"), 0, 0)
+    assert (o.status, o.payment_method) == ("未処理", "")
 
 
 def test_customer_key_falls_back_to_email(spark):
