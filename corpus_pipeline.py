@@ -17,11 +17,16 @@ LEAST_KNOWN = 0.2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out texts without letters, and texts in none of the corpus's languages."""
-    guessed = language.predict(docs, language.learn(docs))
-    short = F.length("text") < 20  # too few n-grams to reject a text by
-    fine = (F.col("lang_pred") != language.UNKNOWN) & (short | (F.col("known") >= LEAST_KNOWN))
-    return guessed.filter(fine).select(*docs.columns)
+    """Leave out texts without letters, and texts in none of the corpus's languages.
+
+    The share found in a text of n letters is off by up to about ``1 / sqrt(n)``,
+    which counts in the text's favour; so the shortest texts always stay. Null and
+    empty texts have no letters and go."""
+    hidden = {c: f"own {c}" for c in ("lang_pred", "score", "known") if c in docs.columns}
+    guessed = language.predict(docs.withColumnsRenamed(hidden), language.learn(docs))
+    share = F.col("known") + 1 / F.sqrt(F.length("text"))
+    fine = (F.col("lang_pred") != language.UNKNOWN) & (share >= LEAST_KNOWN)
+    return guessed.filter(fine).select(*[F.col(f"`{hidden.get(c, c)}`").alias(c) for c in docs.columns])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,9 +38,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest ``doc_id`` of each group of nearly equal texts."""
-    copies = near_dedup.near_groups(docs).filter("doc_id <> group_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the row with the smallest ``doc_id`` of each group of nearly equal
+    texts. Rows are told apart by their places in the stored table, so repeated
+    or null ids do no harm; null ids count as the largest."""
+    rows = docs.withColumn("row in table", F.monotonically_increasing_id())
+    groups = near_dedup.near_groups(rows.select(F.col("row in table").alias("doc_id"), "text"))
+    members = groups.filter("group_size > 1").select(F.col("doc_id").alias("row in table"), "group_id").join(
+        rows.select("row in table", F.struct(F.col("doc_id").isNull(), "doc_id", "row in table").alias("place")), "row in table")
+    first = members.groupBy("group_id").agg(F.min("place").alias("first"))
+    copies = members.join(first, "group_id").filter("place <> first").select("row in table")
+    return rows.join(copies, "row in table", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -35,3 +35,17 @@ def test_stages_drop_what_they_should(spark, data_root, scratch):
     assert {first.doc_id, second.doc_id} <= set(near) and not {900_001, 900_002} & set(near)
     packed = corpus_pipeline.run(spark, scratch).select("doc_id").distinct().collect()
     assert {r.doc_id for r in packed} == set(near)
+
+
+def test_repeated_ids_and_clashing_columns(spark, scratch):
+    """Made-up rows: one id with two texts, copies without an id, and columns named
+    as the stages' own."""
+    rng = random.Random(2)
+    a, b = (" ".join("".join(rng.choice("aeioklmnrst") for _ in range(6)) for _ in range(80)) for _ in range(2))
+    rows = [(1, a, "en", 7), (1, b, "en", 8), (2, b, "en", 9), (None, a, "en", 10), (None, a, "en", 11)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, score int").write.parquet(f"{scratch}/docs")
+    docs = spark.read.parquet(f"{scratch}/docs")
+    left = corpus_pipeline.keep_one_of_near_copies(spark, docs, scratch)
+    assert sorted(r.score for r in left.collect()) == [7, 8]
+    known = corpus_pipeline.keep_known_languages(spark, docs, scratch)
+    assert known.columns == docs.columns and sorted(r.score for r in known.collect()) == [7, 8, 9, 10, 11]
