@@ -53,6 +53,12 @@ TABLE_KEYS = {"customers": "id", "orders": "id", "order_items": "order_id"}
 Tables = dict[str, DataFrame | BucketTable]
 
 
+def open_tables(spark: SparkSession, folder: str) -> dict[str, BucketTable]:
+    """The stored tables that an earlier run wrote under ``folder``; given to the
+    next run, they are changed in place, bucket by bucket."""
+    return {n: BucketTable(spark, f"{folder}/{n}", schema, TABLE_KEYS[n]) for n, schema in TABLE_SCHEMAS.items()}
+
+
 def keyed(tables: Tables) -> Tables:
     """Stored tables with each id once: repeated ids fold to their most
     recently updated row before loading, so the written tables are keyed and

@@ -7,11 +7,10 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake import schemas
 from orderlake.functions import html as H
 from orderlake.operators import forecast, listing, tenancy
-from orderlake.plans import document_queries, store_queries
-from orderlake.sources.tables import read_table
+from orderlake.plans import document_queries, jobs, store_queries
+from orderlake.sources.tables import read_table, store_tables
 
 
 def test_repairs_leave_nothing_to_repair(spark, data_root, scratch):
@@ -88,6 +87,8 @@ def test_null_viewer_sees_shared_rows_only(spark, data_root):
 
 def test_load_writes_its_tables(spark, data_root, scratch):
     document_queries.load_orders(spark, f"{data_root}/sf0.001", f"{scratch}/load")
-    for name, schema in (("customers", schemas.CUSTOMERS), ("orders", schemas.ORDERS), ("order_items", schemas.ORDER_ITEMS)):
-        assert spark.read.parquet(f"{scratch}/load/{name}").columns == schema.fieldNames()
+    written = jobs.open_tables(spark, f"{scratch}/load")
+    for name, stored in store_tables(spark, f"{data_root}/sf0.001").items():
+        table = written[name].read()
+        assert table.schema == jobs.TABLE_SCHEMAS[name] and table.count() >= stored.select("id").distinct().count()
     assert spark.read.parquet(f"{scratch}/load/rejects").columns == ["capture_id", "table_name", "id", "reason"]
