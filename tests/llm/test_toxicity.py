@@ -4,7 +4,6 @@ import random
 import zlib
 
 import pytest
-from pyspark.sql import functions as F
 
 from orderlake.llm import toxicity
 from tests.llm.corpus import ODD_TEXTS, docs
