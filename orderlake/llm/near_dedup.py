@@ -12,11 +12,15 @@ each task can have it. Shingles share cells there, and what they add on average
 is taken off. So at any size frequent shingles get their own weight, and rare
 ones one near the largest.
 
-Equal sets are one member of a bucket, and all pairs of a bucket are compared. A
-large bucket is dealt into parts, and each task compares two of them: it adds up
-what the texts share in matrix products and returns how many links each text has
-and one edge for it, not the pairs. A pair counts in the first band it shares, so
-once. Only pairs whose total weights rule the threshold out are passed over.
+Equal sets are one member of a bucket, and every link between members of a bucket
+counts. The texts of a large bucket first pass by a few of them, its pivots, which
+ties each family of copies together. Weighted Jaccard distance obeys the triangle
+inequality: a text so near to a pivot of its family that no text outside the family
+can be similar to it needs no more comparisons. So a large group of copies moves
+once for each band. All pairs of the texts left over are compared: they are dealt
+into parts, and each task compares two of them by matrix products and returns edges
+that connect what the links connect, not the pairs. A pair is compared in the first
+band it shares. Only pairs whose total weights rule the threshold out are passed over.
 
 Defined results for odd input: a text of one to four words is one shingle. Null
 texts and texts without words form no groups. Texts are told apart by their sets,
@@ -30,13 +34,13 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.chunks import chunks
+from orderlake.llm.components import components
 from orderlake.llm.grouped import Group, stream_groups
 from orderlake.llm.tables import read, store
-from orderlake.operators.identity import components
 
 WORDS = 5
 THRESHOLD = 0.8
@@ -47,6 +51,8 @@ RARITY = 0.25  # how much more a shingle of one document weighs than one of all
 PART = 512  # texts of a large bucket in a part
 PART_SHINGLES = 1 << 18
 WIDE = 2048  # columns of a matrix of shingles
+PIVOTS = 32  # of a large bucket
+LOT = 8  # parts of a large bucket that pass by its pivots in one task
 
 U = np.uint64
 
@@ -195,7 +201,7 @@ def sketches(docs: DataFrame, weight: np.ndarray) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(part)), pa.array(sets, pa.binary()), pa.array(sizes, pa.int64()),
                                                   pa.array(lists, pa.list_(pa.int64()))], names=["doc_id", "set", "size", "bands"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, set binary, size bigint, bands array<bigint>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, set binary, size bigint, bands array<bigint>")
 
 
 def _with_sets(texts: DataFrame) -> DataFrame:
@@ -257,11 +263,9 @@ def _shared(a: _Part, b: _Part, pairs: np.ndarray) -> np.ndarray:
     return out
 
 
-def _linked(a: _Part, b: _Part, links: np.ndarray) -> pa.Table:
-    """``(id, other, links)``: how many links each text has, and an edge; the edges
-    connect what the links connect."""
+def _connected(a: np.ndarray, b: np.ndarray, links: np.ndarray) -> pa.Table:
+    """Edges ``(a, b)`` that connect what the ``links`` between two lists of ids do."""
     left, right = np.flatnonzero(links.any(1)), np.flatnonzero(links.any(0))
-    right = right[np.argsort(b.ids[right])]
     links = links[np.ix_(left, right)]
     label = np.arange(len(right))
     while len(right):
@@ -270,9 +274,39 @@ def _linked(a: _Part, b: _Part, links: np.ndarray) -> pa.Table:
         if (new == label).all():
             break
         label = new
-    ids = b.ids[right]
+    ids = b[right]
     others = np.concatenate([ids[least], ids[label]]) if len(right) else ids
-    return pa.table({"id": np.concatenate([a.ids[left], ids]), "other": others, "links": np.concatenate([links.sum(1), links.sum(0)])})
+    return pa.table({"a": np.concatenate([a[left], ids]), "b": others})
+
+
+class _Measure(Group):
+    """Measures how far texts are from the pivots of their bucket."""
+
+    def __init__(self, weight: np.ndarray, threshold: float):
+        self.weight, self.threshold, self.first, self.pivots = weight, threshold, [], None
+
+    def head(self, rows):
+        self.first.append(rows)
+
+    def rows(self, rows):
+        if self.pivots is None:
+            self.pivots = _Part(pa.concat_tables(self.first).sort_by("id"), self.weight)
+        out = []
+        for at, part in chunks(rows["text"].combine_chunks()):
+            for start in range(at, at + len(part), PART):
+                own = rows.slice(start, min(PART, at + len(part) - start))
+                texts = _Part(own, self.weight)
+                both = _shared(texts, self.pivots, np.ones((len(own), len(self.pivots.ids)), bool))
+                far = 1 - both / (np.add.outer(texts.total, self.pivots.total) - both)
+                edges = _connected(texts.ids, self.pivots.ids, far <= 1 - self.threshold + 1e-9)
+                ends = np.arange(len(own) + 1, dtype=np.int32) * far.shape[1]
+                measured = own.select(["bucket", "id", "band", "size"]).append_column("far", pa.ListArray.from_arrays(ends, far.ravel()))
+                out += [measured, edges]
+        return pa.concat_tables(out, promote_options="default").select(MEASURED.names).cast(MEASURED).combine_chunks()
+
+
+MEASURED = pa.schema([("bucket", pa.int64()), ("id", pa.int64()), ("band", pa.int32()), ("size", pa.int64()),
+                      ("far", pa.list_(pa.float64())), ("a", pa.int64()), ("b", pa.int64())])
 
 
 class _Compare(Group):
@@ -299,7 +333,7 @@ class _Compare(Group):
         if pairs.any():
             both = _shared(a, b, pairs)
             pairs &= both >= self.threshold * (np.add.outer(a.total, b.total) - both) * (1 - 1e-9)
-        return _linked(a, b, pairs)
+        return _connected(a.ids, b.ids, pairs)
 
     def rows(self, rows):
         return self._compare(self._heads(), _Part(rows, self.weight)) if self.first else None
@@ -308,48 +342,81 @@ class _Compare(Group):
         return self._compare(self._heads(), self._heads()) if self.first and self.first[0]["alone"][0].as_py() else None
 
 
+def _leftover(members: DataFrame, texts: DataFrame, weight: np.ndarray, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Compares the ``members(id, size, band, bucket, parts)`` of large buckets with
+    pivots. Returns the edges found, and the members ``(id, size, band, bucket)``
+    that may have links which these edges do not stand for."""
+    turn = F.xxhash64("id", F.lit("pivot"))
+    pivots = store(members.groupBy("bucket", F.pmod(turn, F.lit(PIVOTS)).alias("turn")).agg(
+        F.min(F.struct(turn, "id")).alias("p"), F.any_value("parts").alias("parts")).select("bucket", "p.id", "parts"), "near_pivots")
+    lots = F.ceil(F.col("parts") / LOT)
+    key = F.xxhash64("bucket", "lot").alias("key")
+    heads = pivots.select("bucket", "id", F.explode(F.sequence(F.lit(0).cast("bigint"), lots - 1)).alias("lot")).select(key, "id").join(texts, "id")
+    rows = members.withColumn("lot", F.pmod(F.xxhash64("id", F.lit("lot")), lots)).select(key, "bucket", "id", "band", "size").join(texts, "id")
+    seen = store(stream_groups(heads, rows, "key", lambda: _Measure(weight, threshold),
+                               "bucket bigint, id bigint, band int, size bigint, far array<double>, a bigint, b bigint"), "near_measures")
+    edges = store(seen.filter("a is not null").select("a", "b").distinct(), "near_pivot_edges")
+
+    # A pivot's reach: its distance to the nearest text outside its family.
+    family = components(edges)
+    own = store(seen.filter("id is not null").drop("a", "b").join(family, "id", "left").withColumn("label", F.coalesce("label", "id")), "near_families")
+    named = pivots.join(family, "id").groupBy("bucket").agg(F.transform(F.array_sort(F.collect_list(F.struct("id", "label"))), lambda p: p.label).alias("families"))
+    at = own.join(store(named, "near_pivot_families"), "bucket")
+    reach = at.select("bucket", "label", F.posexplode(F.arrays_zip("far", "families"))).filter("label <> col.families").groupBy("bucket", "pos").agg(
+        F.min("col.far").alias("reach")).groupBy("bucket").agg(F.map_from_entries(F.collect_list(F.struct("pos", "reach"))).alias("reach"))
+    settled = F.exists(F.transform("far", lambda far, i: (F.get("families", i) == F.col("label")) & (
+        far + (1 - threshold) + 1e-6 < F.coalesce(F.try_element_at("reach", i), F.lit(float("inf"))))), lambda x: x)
+    left = at.join(store(reach, "near_reach"), "bucket", "left").filter(~settled)
+    return edges, store(left.select("id", "size", "band", "bucket"), "near_leftover")
+
+
+def _parts(n: Column, shingles: Column) -> Column:
+    return F.least(n, F.ceil(F.greatest(n / PART, shingles / PART_SHINGLES)))
+
+
 def _links(sets: DataFrame, docs: DataFrame, weight: np.ndarray, threshold: float) -> DataFrame:
-    """``(id, other, links)`` from all pairs of ``sets`` that share a band."""
+    """Edges ``(a, b)`` that connect all ``sets`` which share a band and are similar."""
     bands = store(sets.select("id", "size", F.posexplode("bands").alias("band", "value")).select(
         "id", "size", "band", F.xxhash64("band", "value").alias("bucket")), "near_buckets")
     same = [F.bit_xor(F.xxhash64("id", F.lit(i))).alias(f"same{i}") for i in range(2)]
     # Of buckets with the same texts only the first has pairs that are new.
-    buckets = bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("shingles"), F.min("band").alias("band"), *same).filter(
+    buckets = store(bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("shingles"), F.min("band").alias("band"), *same).filter(
         "n > 1").groupBy("n", "same0", "same1").agg(F.min(F.struct("band", "bucket", "shingles")).alias("b")).select(
-        "b.bucket", "b.band", F.least("n", F.ceil(F.greatest(F.col("n") / PART, F.col("b.shingles") / PART_SHINGLES))).alias("parts"))
-    dealt = bands.select("id", "bucket").join(buckets, "bucket").withColumn("own", F.pmod(F.xxhash64("id", F.lit("part")), "parts")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
-    dealt = store(dealt.select("id", "band", "own", "other", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("key")), "near_parts")
+        "b.bucket", _parts(F.col("n"), F.col("b.shingles")).alias("parts")), "near_bucket_sizes")
+    members = store(bands.join(buckets, "bucket"), "near_bucket_members")
 
-    wanted = sets.join(dealt.select("id").distinct(), "id", "left_semi").select("id", "set", "doc_id", "bands")
+    wanted = sets.join(members.select("id").distinct(), "id", "left_semi").select("id", "set", "doc_id", "bands")
     holders = wanted.select(F.col("doc_id").alias("holder")).distinct().hint("shuffle_hash")
-    held = docs.join(holders, F.col("doc_id").cast("bigint").eqNullSafe(F.col("holder")), "left_semi")
+    held = docs.join(holders, F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi")
     texts = store(_with_sets(held).dropDuplicates(["set"]).join(wanted, "set").select("id", "text", "bands"), "near_texts")
+
+    edges, left = _leftover(members.filter("parts > 1"), texts, weight, threshold)
+    again = store(left.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("shingles")).filter("n > 1").select(
+        "bucket", _parts(F.col("n"), F.col("shingles")).alias("parts")), "near_leftover_sizes")
+    rest = members.filter("parts = 1").unionByName(left.join(again, "bucket"))
+    dealt = rest.withColumn("own", F.pmod(F.xxhash64("id", F.lit("part")), "parts")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
+    dealt = store(dealt.select("id", "band", "own", "other", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("key")), "near_parts")
     heads = dealt.filter("own <= other").select("key", "id", "band", (F.col("own") == F.col("other")).alias("alone")).join(texts, "id")
     rows = dealt.filter("own > other").select("key", "id").join(texts, "id")
-    return store(stream_groups(heads, rows, "key", lambda: _Compare(weight, threshold), "id bigint, other bigint, links bigint"), "near_links")
+    return edges.unionByName(stream_groups(heads, rows, "key", lambda: _Compare(weight, threshold), "a bigint, b bigint"))
 
 
 def near_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``(doc_id, group_id, group_size, links)`` for each document: the smallest
-    ``doc_id`` of its group, and how many other texts it was found similar to."""
+    """``(doc_id, group_id, group_size)`` for each document: the smallest ``doc_id``
+    of its group, and the number of documents in it."""
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     weight = weights(docs)
     drawn = store(sketches(docs, weight), "near_sketches")
     sets = store(drawn.filter("set is not null").groupBy("set").agg(
         F.min("doc_id").alias("doc_id"), F.any_value("size").alias("size"), F.any_value("bands").alias("bands")).withColumn("id", F.xxhash64("set")), "near_sets")
-    links = _links(sets, docs, weight, threshold)
-    near = store(links.groupBy("id").agg(F.sum("links").alias("links"), F.min("other").alias("least"), F.collect_set("other").alias("others")), "near_degrees")
-    degree = near.select("id", "links")
-    # What a text has edges to is tied to the least of it: about one edge for each text.
-    edges = near.select(F.col("id").alias("a"), F.col("least").alias("b")).unionByName(
-        near.select(F.explode("others").alias("a"), F.col("least").alias("b"))).filter("a <> b").distinct()
-    groups = components(degree.select("id"), edges).join(degree.withColumnRenamed("id", "v"), "v").select(F.col("v").alias("id"), "l", "links")
-    member = sets.select("set", "id").join(groups, "id", "left").select(
-        "set", F.coalesce("l", "id").alias("group"), F.coalesce("links", F.lit(0)).alias("links"))
-    out = store(drawn.select("doc_id", "set").join(member, "set", "left").select("doc_id", "group", F.coalesce("links", F.lit(0)).alias("links")), "near_members")
-    sizes = out.groupBy("group").agg(F.min("doc_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
-    return out.join(sizes.filter("group is not null"), "group", "left").select(
-        "doc_id", F.coalesce("group_id", "doc_id").alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"), "links")
+    groups = components(_links(sets, docs, weight, threshold))
+    member = store(sets.select("set", "id").join(groups, "id", "left").select("set", F.coalesce("label", "id").alias("group")), "near_members")
+    # Texts without words have no group, and meet no join.
+    out = store(drawn.filter("set is not null").select("doc_id", "set").join(member, "set").select("doc_id", "group"), "near_documents")
+    sizes = store(out.groupBy("group").agg(F.min("doc_id").alias("group_id"), F.count(F.lit(1)).alias("group_size")), "near_sizes")
+    alone = drawn.filter("set is null").select("doc_id", F.col("doc_id").alias("group_id"), F.lit(1).cast("bigint").alias("group_size"))
+    return out.join(sizes, "group").select("doc_id", "group_id", "group_size").unionByName(alone)
 
 
 def report(spark: SparkSession, root: str) -> DataFrame:

@@ -79,9 +79,8 @@ def test_all_pairs_of_a_large_bucket_count(spark, monkeypatch):
     texts += [" ".join(edited(rng, hot, 1)) for _ in range(90)]
     monkeypatch.setattr(near_dedup, "PART", 40)
     got = {r.doc_id: r for r in near_dedup.near_groups(docs(spark, texts)).collect()}
-    assert [got[i].links for i in range(150)] == [4] * 150
-    assert [got[i].group_id for i in range(150)] == [i - i % 5 for i in range(150)]
-    assert [(got[i].group_id, got[i].group_size, got[i].links) for i in range(150, 240)] == [(150, 90, 89)] * 90
+    assert [(got[i].group_id, got[i].group_size) for i in range(150)] == [(i - i % 5, 5) for i in range(150)]
+    assert [(got[i].group_id, got[i].group_size) for i in range(150, 240)] == [(150, 90)] * 90
 
 
 def test_shingles_are_those_of_the_words():
@@ -116,5 +115,4 @@ def test_rows_without_or_with_repeated_ids(spark):
     one, two = made_up(rng, 200), made_up(rng, 200)
     texts = [" ".join(t) for t in (one, edited(rng, one, 1), two, edited(rng, two, 1), one)]
     got = near_dedup.near_groups(docs(spark, texts, ids=[1, None, 1, 5, 1])).collect()
-    assert sorted((r.doc_id or 0, r.group_id, r.group_size, r.links) for r in got) == [
-        (0, 1, 3, 1), (1, 1, 2, 1), (1, 1, 3, 1), (1, 1, 3, 1), (5, 1, 2, 1)]
+    assert sorted((r.doc_id or 0, r.group_id, r.group_size) for r in got) == [(0, 1, 3), (1, 1, 2), (1, 1, 3), (1, 1, 3), (5, 1, 2)]
