@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import language, line_dedup, near_dedup, packing
-from orderlake.llm.tables import read, store
+from orderlake.llm.tables import columns, read, store
 
 #: Least share of a text's n-grams that its predicted language must have.
 LEAST_KNOWN = 0.2
@@ -26,7 +26,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     guessed = language.predict(docs.withColumnsRenamed(hidden), language.learn(docs))
     share = F.col("known") + 1 / F.sqrt(F.length("text"))
     fine = (F.col("lang_pred") != language.UNKNOWN) & (share >= LEAST_KNOWN)
-    return guessed.filter(fine).select(*[F.col(f"`{hidden.get(c, c)}`").alias(c) for c in docs.columns])
+    own = columns([hidden.get(c, c) for c in docs.columns])
+    return guessed.filter(fine).select(*[x.alias(c) for x, c in zip(own, docs.columns)])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     left = line_dedup.drop_repeated_lines(docs)
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return left.select(*docs.columns)
+    return left.select(*columns(docs.columns))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
         rows.select("row in table", F.struct(F.col("doc_id").isNull(), "doc_id", "row in table").alias("place")), "row in table")
     first = members.groupBy("group_id").agg(F.min("place").alias("first"))
     copies = members.join(first, "group_id").filter("place <> first").select("row in table")
-    return rows.join(copies, "row in table", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return rows.join(copies, "row in table", "left_anti").select(*columns(docs.columns))
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

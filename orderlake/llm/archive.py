@@ -12,7 +12,8 @@ run writes the same bytes.
 
 Defined results for odd input: null pages have an empty payload, and null URLs no
 target header. A null page id has an empty record name and comes first in order.
-Rows that repeat a page id are written each.
+Rows that repeat a page id are written each; payloads are told apart by digest, so
+different pages under one id keep their own.
 """
 
 from __future__ import annotations
@@ -44,8 +45,11 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the path in it."""
-    return fs.FileSystem.from_uri(re.sub("^file:/+", "/", folder))
+    """The file system of a path or URI, and the path in it. Names that only Spark
+    has for a store are put in the form that Arrow knows."""
+    for spark_name, own in (("^file:/+", "/"), ("^dbfs:/+", "/dbfs/"), ("^s3[an]://", "s3://")):
+        folder = re.sub(spark_name, own, folder)
+    return fs.FileSystem.from_uri(folder)
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
@@ -74,7 +78,7 @@ class _Writer(Group):
         self.out, self.files = None, []
 
     def head(self, rows):
-        self.refers.update(zip(rows["page_id"].to_pylist(), rows["refers_to"].to_pylist()))
+        self.refers.update(zip(zip(rows["page_id"].to_pylist(), rows["digest"].to_pylist()), rows["refers_to"].to_pylist()))
 
     def rows(self, rows):
         for page_id, url, html, part in zip(*(rows[c].to_pylist() for c in ("page_id", "url", "html", "part"))):
@@ -82,7 +86,9 @@ class _Writer(Group):
                 self.name, self.temporary = f"{part:06d}-{len(self.files):06d}.warc.gz", f"{self.folder}/{uuid.uuid4().hex}.open"
                 self.out, self.size, self.records = self.fs.open_output_stream(self.temporary, compression=None), 0, 0
             packer = zlib.compressobj(6, zlib.DEFLATED, 31)  # each record is a gzip member, without a time
-            data = packer.compress(record(page_id, url, (html or "").encode(), self.refers.get(page_id), self.date)) + packer.flush()
+            payload = (html or "").encode()
+            first = self.refers.get((page_id, hashlib.sha1(payload).hexdigest()))
+            data = packer.compress(record(page_id, url, payload, first, self.date)) + packer.flush()
             self.out.write(data)
             self.size, self.records = self.size + len(data), self.records + 1
             if self.size >= self.file_bytes:
@@ -109,7 +115,7 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
     payload = F.coalesce("html", F.lit(""))
     thin = store(pages.select("page_id", F.sha1(payload.cast("binary")).alias("digest"), F.octet_length(payload).cast("bigint").alias("size")), "payload_digests")
     equal = thin.filter(F.col("size") >= LEAST_REVISIT).groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
-    revisits = thin.join(equal.filter("n > 1"), "digest").filter("page_id <> refers_to").select("page_id", "refers_to")
+    revisits = thin.join(equal.filter("n > 1"), "digest").filter("page_id <> refers_to").select("page_id", "digest", "refers_to")
 
     total = thin.agg(F.sum(F.col("size") + 1)).first()[0] or 0
     cuts = splitters(thin.select("page_id", (F.col("size") + 1).alias("size")), "page_id", "size", min(RANGES, total // range_bytes + 1))

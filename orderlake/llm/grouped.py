@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class Group:
@@ -28,7 +29,7 @@ class Group:
         """After the last row of the key."""
 
 
-def stream_groups(heads: DataFrame, rows: DataFrame, key: str, make: Callable[[], Group], schema: str,
+def stream_groups(heads: DataFrame, rows: DataFrame, key: str, make: Callable[[], Group], schema: str | StructType,
                   order: str | None = None) -> DataFrame:
     """Run ``make()`` for each value of the BIGINT column ``key``, never null,
     over its rows in ``heads`` and then its rows in ``rows``, these sorted by

@@ -24,10 +24,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlake.llm.grouped import Group, stream_groups
 from orderlake.llm.perfect_hash import PerfectHash
-from orderlake.llm.tables import read, store
+from orderlake.llm.tables import columns, read, store
 
 WHITE = " \t\n\v\f\r"
 NO_ID = -(2**63)
@@ -142,10 +143,11 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20)
     answers = stream_groups(index, asked, "shard", lambda: _Shard(min_docs), "block bigint, high bigint, low bigint, keep bigint")
 
     own = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id")
-    other = F.struct(*[c for c in docs.columns if c != "text"]).alias("other")
+    other = F.struct(*columns([c for c in docs.columns if c != "text"])).alias("other")
     texts = docs.select(own, other, "text").select(block, F.col("doc_id").alias("own"), "other", "text")
-    kind = texts.schema["other"].dataType.simpleString()
-    done = stream_groups(answers, texts, "block", lambda: _Block(min_chars), f"other {kind}, text string, n_lines bigint, n_dropped bigint")
+    kind = T.StructType([texts.schema["other"], T.StructField("text", T.StringType()),
+                         T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
+    done = stream_groups(answers, texts, "block", lambda: _Block(min_chars), kind)
     made = ("n_lines", "n_dropped")
     return done.select(*[F.col("text") if c == "text" else F.col("other")[c].alias(c) for c in docs.columns if c not in made], *made)
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.session import configure, run_dir
 from orderlake.sources.tables import materialize
@@ -13,6 +14,11 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def columns(names: list[str]) -> list[Column]:
+    """Columns by their whole names, which may hold dots, blanks and backticks."""
+    return [F.col(f"`{name.replace('`', '``')}`") for name in names]
+
+
 def store(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once to a new shared folder and read it back, so several
     readers share the work and a lost executor re-reads files."""

@@ -17,8 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions.urls import absolute
+from orderlake.llm.components import components
 from orderlake.llm.tables import read, store
-from orderlake.operators.identity import components
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ALLOW, BLOCK = "allow", "block"
@@ -45,15 +46,26 @@ def _same(url: Column) -> Column:
     return F.when(_host(url) != "", F.concat(_host(url), F.when(rest == "", "/").otherwise(rest)))
 
 
+def _unescaped(value: Column) -> Column:
+    """An attribute's value with its references to ASCII characters replaced."""
+
+    def plain(part: Column) -> Column:
+        hexadecimal = F.conv(F.regexp_extract(part, "(?i)^&#x([0-9a-f]{1,4});$", 1), 16, 10)
+        code = F.coalesce(F.nullif(F.regexp_extract(part, r"^&#(\d{1,5});$", 1), F.lit("")), hexadecimal).try_cast("int")
+        named = F.when(code.between(1, 127), F.char(code))
+        for name, own in (("amp", "&"), ("quot", '"'), ("apos", "'"), ("lt", "<"), ("gt", ">")):
+            named = named.when(part == f"&{name};", own)
+        return named.otherwise(part)
+
+    return F.array_join(F.transform(F.regexp_extract_all(value, F.lit(r"&#?\w+;|[^&]+|&"), F.lit(0)), plain), "")
+
+
 def links(pages: DataFrame) -> DataFrame:
-    """``(a, b)``: addresses of each page and of where it redirects or what it
-    names as canonical. A target without a host is taken on the page's own."""
-    found = F.array(*[F.nullif(F.regexp_extract("html", tag, 1), F.lit("")) for tag in (CANONICAL, REFRESH)])
-    rows = pages.filter(F.col("html").rlike(r"(?i)canonical|refresh")).select("url", F.explode(F.array_compact(found)).alias("to"))
-    base = F.regexp_extract("url", r"(?s)^(.*?://[^/?#]*)", 1)
-    full = F.when(F.col("to").startswith("//"), F.concat(F.lit("http:"), F.col("to"))).when(
-        F.col("to").startswith("/"), F.concat(base, F.col("to"))).otherwise(F.col("to"))
-    return rows.select(_same(F.col("url")).alias("a"), _same(full).alias("b")).filter("a <> b")
+    """``(a, b)``: addresses of each page and of all that it redirects to or names
+    as canonical. Relative targets are completed from the page's own address."""
+    found = F.concat(*[F.regexp_extract_all("html", F.lit(tag), F.lit(1)) for tag in (CANONICAL, REFRESH)])
+    rows = pages.filter(F.col("html").rlike(r"(?i)canonical|refresh")).select("url", F.explode(found).alias("to"))
+    return rows.select(_same(F.col("url")).alias("a"), _same(absolute(_unescaped(F.col("to")), F.col("url"))).alias("b")).filter("a <> b")
 
 
 def rule_of(host: Column, path: Column, rules=RULES) -> tuple[Column, Column]:
@@ -77,14 +89,12 @@ def judge(pages: DataFrame, redirects: DataFrame | None = None, rules=RULES) ->
         edges = edges.unionByName(redirects.select(_same(F.col("url")).alias("a"), _same(F.col("target")).alias("b")).filter("a <> b"))
     edges = store(edges.distinct(), "page_links")
 
-    # Only linked addresses need components; each other address is its own group.
-    linked = edges.select(F.col("a").alias("id")).unionByName(edges.select(F.col("b").alias("id"))).distinct()
-    groups = components(linked, edges)
+    groups = components(edges)  # an address without links is its own group
     # Rules hold for addresses outside the table as well.
-    far_host, far_path = F.regexp_extract("v", "(?s)^([^/?]*)", 1), F.regexp_extract("v", r"(?s)^[^/?]*([^?]*)", 1)
-    far = groups.select(F.col("l").alias("group"), rule_of(far_host, far_path, rules)[1].alias("verdict"))
-    blocked = far.filter(F.col("verdict") == BLOCK).select("group").distinct()
-    bad = groups.join(blocked, groups["l"] == blocked["group"], "left_semi").select(F.col("v").alias("at"), F.lit(BLOCK).alias("alias"))
+    far_host, far_path = F.regexp_extract("id", "(?s)^([^/?]*)", 1), F.regexp_extract("id", r"(?s)^[^/?]*([^?]*)", 1)
+    far = groups.select(F.col("label").alias("group"), rule_of(far_host, far_path, rules)[1].alias("verdict"))
+    blocked = store(far.filter(F.col("verdict") == BLOCK).select("group").distinct(), "blocked_groups")
+    bad = groups.join(blocked, groups["label"] == blocked["group"], "left_semi").select(F.col("id").alias("at"), F.lit(BLOCK).alias("alias"))
     return judged.join(bad, "at", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", "alias", F.lit(ALLOW)).alias("verdict"))
 

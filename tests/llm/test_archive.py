@@ -45,3 +45,11 @@ def test_odd_tables(spark, scratch):
     odd = archive.write_archives(spark.createDataFrame(rows, KIND), f"{scratch}/odd")
     got = archive.read_archives(odd, f"{scratch}/odd").collect()
     assert sorted((r.page_id or 0, r.record_type) for r in got) == [(0, "response"), (5, "response"), (5, "response")]
+
+
+def test_different_pages_under_one_id_keep_their_payloads(spark, scratch):
+    one, two = "a" * 2000, "b" * 2000
+    pages = spark.createDataFrame([(5, "u", one, None), (5, "v", two, None), (7, "w", one, None)], KIND)
+    got = archive.read_archives(archive.write_archives(pages, f"{scratch}/same"), f"{scratch}/same").collect()
+    assert sorted((r.page_id, r.record_type, r.refers_to or 0, bytes(r.payload or b"").decode()) for r in got) == [
+        (5, "response", 0, two), (5, "revisit", 7, ""), (7, "response", 0, one)]

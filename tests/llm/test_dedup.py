@@ -84,3 +84,12 @@ def test_copies_of_odd_tables(spark):
     got = exact_dedup.exact_copies(docs(spark, ["a", "a", "a", None, ""], ids=[None, 4, 4, None, None])).collect()
     assert sorted((r.doc_id or -1, r.keep_id or -1, r.group_size, r.kept) for r in got) == [
         (-1, -1, 2, True), (-1, -1, 2, True), (-1, 4, 3, False), (4, 4, 3, True), (4, 4, 3, True)]
+
+
+def test_columns_of_any_name_stay(spark):
+    names = ["my col", "a-b", "a.b", "a`b", "holder"]
+    rows = [(i, "a line of more than twenty characters", *range(5)) for i in range(3)]
+    table = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    done = line_dedup.drop_repeated_lines(table)
+    assert done.columns == [*table.columns, "n_lines", "n_dropped"]
+    assert sorted(tuple(r) for r in done.collect()) == [(i, "" if i < 2 else rows[2][1], *range(5), 1, int(i < 2)) for i in range(3)]
