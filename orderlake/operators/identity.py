@@ -40,27 +40,27 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(v, label)``: the smallest node id of each node's component."""
     spark = nodes.sparkSession
     folder = run_dir(spark, "components")
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    labels = nodes.select(F.col("id").alias("v"), F.col("id").alias("l")).distinct()
+    both = materialize(spark, edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), f"{folder}/edges")
+    labels = materialize(spark, nodes.select(F.col("id").alias("v"), F.col("id").alias("l")).distinct(), f"{folder}/labels")
     # Rounds run until no label changes; pointer jumping keeps the count near
-    # the logarithm of the longest chain.
+    # the logarithm of the longest chain. Both sides of each join are read from
+    # files and shuffled by it, so Spark can split the label of a large component.
     for round_no in itertools.count():
-        nbr = both.join(labels, both["b"] == labels["v"]).select(F.col("a").alias("v"), "l")
-        cand = labels.unionByName(nbr).groupBy("v").agg(F.min("l").alias("l"))
-        up = cand.select(F.col("v").alias("_u"), F.col("l").alias("_ul"))
-        jumped = cand.join(up, cand["l"] == up["_u"], "left").select(
-            "v", F.least(F.col("l"), F.coalesce(F.col("_ul"), F.col("l"))).alias("l"))
-        jumped = materialize(spark, jumped, f"{folder}/round={round_no}")
-        changed = jumped.join(labels.withColumnRenamed("l", "_old"), "v").filter(F.col("l") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
+        named = labels.select(F.col("v").alias("_v"), F.col("l").alias("_l"))
+        near = both.join(named, both["b"] == named["_v"]).select(F.col("a").alias("v"), F.col("_l").alias("l"))
+        jumped = labels.join(named, labels["l"] == named["_v"]).select("v", F.col("_l").alias("l"))
+        was = F.lit(None).cast(labels.schema["l"].dataType).alias("was")
+        found = labels.select("v", "l", F.col("l").alias("was")).unionByName(near.unionByName(jumped).select("v", "l", was))
+        new = materialize(spark, found.groupBy("v").agg(F.min("l").alias("l"), F.max("was").alias("was")), f"{folder}/round={round_no}")
+        labels = new.select("v", "l")
+        if new.filter("l < was").isEmpty():
+            return labels
 
 
 def customer_identity_links(customers: DataFrame) -> DataFrame:
     nodes = customers.select("id").distinct()
     labels = components(nodes, link_edges(customers))
-    sizes = labels.groupBy(F.col("l").alias("_l")).agg(F.count(F.lit(1)).alias("size"))
+    spark = customers.sparkSession
+    sizes = materialize(spark, labels.groupBy(F.col("l").alias("_l")).agg(F.count(F.lit(1)).alias("size")), f"{run_dir(spark, 'component_sizes')}/rows")
     return labels.join(sizes, labels["l"] == sizes["_l"]).select(
         F.col("v").alias("customer_id"), F.col("l").alias("component_id"), F.col("size").cast("bigint"))
