@@ -17,10 +17,10 @@ counts. The texts of a large bucket first pass by a few of them, its pivots, whi
 ties each family of copies together. Weighted Jaccard distance obeys the triangle
 inequality: a text so near to a pivot of its family that no text outside the family
 can be similar to it needs no more comparisons. So a large group of copies moves
-once for each band. All pairs of the texts left over are compared: they are dealt
-into parts, and each task compares two of them by matrix products and returns edges
-that connect what the links connect, not the pairs. A pair is compared in the first
-band it shares. Only pairs whose total weights rule the threshold out are passed over.
+once for each band. The texts left over are compared with all those outside their family:
+they are dealt into parts, and each task compares two of them by matrix products and
+returns edges that connect what the links connect, not the pairs. A pair is compared
+in the first band it shares, if its total weights do not rule the threshold out.
 
 Defined results for odd input: a text of one to four words is one shingle. Null
 texts and texts without words form no groups. Texts are told apart by their sets,
@@ -344,8 +344,8 @@ class _Compare(Group):
 
 def _leftover(members: DataFrame, texts: DataFrame, weight: np.ndarray, threshold: float) -> tuple[DataFrame, DataFrame]:
     """Compares the ``members(id, size, band, bucket, parts)`` of large buckets with
-    pivots. Returns the edges found, and the members ``(id, size, band, bucket)``
-    that may have links which these edges do not stand for."""
+    pivots. Returns the edges found, and the members ``(id, size, band, bucket,
+    label)`` that may have links outside their family, the texts of one ``label``."""
     turn = F.xxhash64("id", F.lit("pivot"))
     pivots = store(members.groupBy("bucket", F.pmod(turn, F.lit(PIVOTS)).alias("turn")).agg(
         F.min(F.struct(turn, "id")).alias("p"), F.any_value("parts").alias("parts")).select("bucket", "p.id", "parts"), "near_pivots")
@@ -367,13 +367,29 @@ def _leftover(members: DataFrame, texts: DataFrame, weight: np.ndarray, threshol
     settled = F.exists(F.transform("far", lambda far, i: (F.get("families", i) == F.col("label")) & (
         far + (1 - threshold) + 1e-6 < F.coalesce(F.try_element_at("reach", i), F.lit(float("inf"))))), lambda x: x)
     left = at.join(store(reach, "near_reach"), "bucket", "left").filter(~settled)
-    return edges, store(left.select("id", "size", "band", "bucket"), "near_leftover")
+    return edges, store(left.select("id", "size", "band", "bucket", "label"), "near_leftover")
 
 
 def _parts(n: Column, shingles: Column) -> Column:
     return F.least(n, F.ceil(F.greatest(n / PART, shingles / PART_SHINGLES)))
 
 
+def _apart(left: DataFrame) -> DataFrame:
+    """``(id, band, bucket, own, other)``: each text's part of its bucket, and the
+    parts to compare it with. A large family has parts of its own, which never meet."""
+    families = store(left.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("shingles")), "near_leftover_families").withColumn(
+        "kind", F.when(F.col("n") >= PART / 4, F.col("label")))
+    parts = families.groupBy("bucket", "kind").agg(F.sum("n").alias("n"), F.sum("shingles").alias("shingles")).select(
+        "bucket", "kind", F.explode(F.sequence(F.lit(0).cast("bigint"), _parts(F.col("n"), F.col("shingles")) - 1)).alias("i"))
+    listed = store(parts.groupBy("bucket").agg(F.collect_list(F.struct("kind", F.xxhash64("kind", "i").alias("part"))).alias("parts")), "near_leftover_parts")
+    kind = F.col("kind")
+    mine = F.filter("parts", lambda p: p.kind.eqNullSafe(kind))
+    meets = F.filter("parts", lambda p: p.kind.isNull() | kind.isNull() | (p.kind != kind))
+    return left.join(families.select("bucket", "label", "kind"), ["bucket", "label"]).join(listed, "bucket").select(
+        "id", "band", "bucket", F.get(mine, F.pmod(F.xxhash64("id", F.lit("part")), F.size(mine)).cast("int")).part.alias("own"),
+        F.explode(meets).alias("other")).withColumn("other", F.col("other.part"))
+
+
 def _links(sets: DataFrame, docs: DataFrame, weight: np.ndarray, threshold: float) -> DataFrame:
     """Edges ``(a, b)`` that connect all ``sets`` which share a band and are similar."""
     bands = store(sets.select("id", "size", F.posexplode("bands").alias("band", "value")).select(
@@ -391,11 +407,8 @@ def _links(sets: DataFrame, docs: DataFrame, weight: np.ndarray, threshold: floa
     texts = store(_with_sets(held).dropDuplicates(["set"]).join(wanted, "set").select("id", "text", "bands"), "near_texts")
 
     edges, left = _leftover(members.filter("parts > 1"), texts, weight, threshold)
-    again = store(left.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("shingles")).filter("n > 1").select(
-        "bucket", _parts(F.col("n"), F.col("shingles")).alias("parts")), "near_leftover_sizes")
-    rest = members.filter("parts = 1").unionByName(left.join(again, "bucket"))
-    dealt = rest.withColumn("own", F.pmod(F.xxhash64("id", F.lit("part")), "parts")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
+    whole = F.lit(0).cast("bigint")
+    dealt = members.filter("parts = 1").select("id", "band", "bucket", whole.alias("own"), whole.alias("other")).unionByName(_apart(left))
     dealt = store(dealt.select("id", "band", "own", "other", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("key")), "near_parts")
     heads = dealt.filter("own <= other").select("key", "id", "band", (F.col("own") == F.col("other")).alias("alone")).join(texts, "id")
     rows = dealt.filter("own > other").select("key", "id").join(texts, "id")
