@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlake.functions import batches as B
 from orderlake.functions import html as H
 from orderlake.functions.text import display_amount
 from orderlake.operators.pages import url_flags
@@ -44,22 +45,16 @@ def _evidence_pass(batches):
         pa.field("ancestors", pa.list_(pa.struct([pa.field("idx", pa.int32()),
                                                    pa.field("selectors", pa.list_(pa.string()))]))),
     ])
-    for batch in batches:
-        cols = {f.name: [] for f in schema}
-        for cid, plat, html in zip(batch.column("capture_id").to_pylist(), batch.column("platform").to_pylist(),
-                                   batch.column("html").to_pylist()):
+
+    def evidence():
+        for cid, plat, html in B.rows(batches, "capture_id", "platform", "html"):
             if not html:
                 continue
-            page = H.read_page(html, build_tree=True)
-            for idx, text, attr, sel, anc in H.element_evidence(page.root):
-                cols["capture_id"].append(cid)
-                cols["platform"].append(plat)
-                cols["idx"].append(idx)
-                cols["text"].append(text)
-                cols["attribute"].append(attr)
-                cols["selectors"].append(sel)
-                cols["ancestors"].append([{"idx": i, "selectors": s} for i, s in anc])
-        yield pa.RecordBatch.from_pydict(cols, schema=schema)
+            for idx, text, attr, sel, anc in H.element_evidence(H.read_page(html, build_tree=True).root):
+                size = len(text) + sum(map(len, sel)) + sum(len(s) for _, names in anc for s in names)
+                yield size, (cid, plat, idx, text, attr, sel, [{"idx": i, "selectors": s} for i, s in anc])
+
+    yield from B.record_batches(evidence(), schema)
 
 
 def page_evidence(captures: DataFrame) -> DataFrame:

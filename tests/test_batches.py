@@ -6,7 +6,7 @@ import tracemalloc
 import pyarrow as pa
 
 from orderlake.functions import batches as B
-from orderlake.operators import pages
+from orderlake.operators import pages, profiles
 
 PAGES, LENGTH = 300, 100_000
 
@@ -41,3 +41,10 @@ def test_batches_keep_every_row_in_order():
     assert len(out) > 2 and all(b.num_rows == 1 or b.column("text").nbytes < 2 * B.SIZE for b in out)
     assert list(B.rows(out, "id", "text")) == want
     assert list(B.record_batches([], schema)) == []
+
+
+def test_evidence_of_a_large_batch_is_read_page_by_page():
+    """Made-up list pages with one long text each, 30 MB in one batch."""
+    html = f'<html><body><ul><li class="row"><b class="key">S1</b><i class="note">{"x" * LENGTH}</i></li></ul></body></html>'
+    rows, held = peak(profiles._evidence_pass, page_batch(html))
+    assert rows == 3 * PAGES and held < PAGES * LENGTH / 8
